@@ -51,14 +51,20 @@ def surrogate_key(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 # --- sketches ------------------------------------------------------------------------
 
-def approx_distinct_movie_rows(feed: DataFrame, rsd: float = 0.005) -> DataFrame:
+# log2 of the HyperLogLog sketch size: 2**16 buckets give about 0.4% relative
+# standard error, and small groups are counted exactly in the sketch's list mode.
+HLL_LG_K = 16
+
+
+def approx_distinct_movie_rows(feed: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     rows = feed.filter(F.col("record").isNotNull() & _rec("Id").isNotNull())
-    return rows.groupBy(_rec("OriginalLanguage").alias("language")).agg(
-        F.approx_count_distinct(_rec("Id"), rsd).cast("double").alias("approx_movies"))
+    sketches = rows.groupBy(_rec("OriginalLanguage").alias("language")).agg(
+        F.hll_sketch_agg(_rec("Id"), lg_k).alias("sketch"))
+    return sketches.select("language", F.hll_sketch_estimate("sketch").cast("double").alias("approx_movies"))
 
 
 def approx_distinct_movies(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Estimated distinct movie ids per language in the feed (HyperLogLog++, 0.5% standard error)."""
+    """Estimated distinct movie ids per language in the feed, from mergeable HLL sketches."""
     return approx_distinct_movie_rows(feed_of(spark, sf_dir))
 
 
