@@ -2,31 +2,32 @@
 
 ``row_number()`` over an unpartitioned window sends every row to one task, and
 a window partitioned by a key sends every row of a hot key to one task.  Here
-the rows are range-partitioned and sorted by Spark instead (a hidden
-tie-breaker makes the sort total, so even a group of equal rows holding a
-large share of the data is split across range partitions).  Each row is
-tagged with its partition and position, and the tagged rows are checkpointed
-so that the sampled partition boundaries stay fixed.
-
-On top of that fixed order:
-
-* dense numbering uses a running sum over the per-partition row counts;
-* "previous row" values and running maxima are computed partition by
-  partition (Arrow batches through ``mapInPandas``, no extra shuffle), with
-  the values that cross a partition boundary carried in a table of one row
-  per partition.
+Spark range-partitions and sorts the rows instead; a hidden tie-breaker makes
+the sort total, so even a group of equal rows that holds a large share of the
+data is split across range partitions.  Each row is tagged with its range
+partition (``__part``) and its position in it (``__pos``), and the tagged rows
+are written once as Parquet to the session's shared checkpoint folder: range
+bounds come from a sample, so the tags must be fixed before they are used
+twice.
+
+On top of that fixed order, all in Spark SQL:
+
+* dense numbering adds each partition's offset, a running sum over one row
+  per partition, to the position;
+* the previous row's values and running maxima come from window functions
+  partitioned by ``__part`` (each partition is one bounded range of the
+  order), and the values that cross a partition boundary come from a summary
+  table with one row per partition.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
-from marquee.session import checkpoint_root
+from marquee.session import scratch_path
 
 # monotonically_increasing_id() keeps the partition index in its upper 31 bits
 # and the row position within the partition in its lower 33 bits.
@@ -37,146 +38,88 @@ PART = "__part"
 POS = "__pos"
 
 
+def _by_part() -> Window:
+    return Window.orderBy(PART)
+
+
 class GlobalOrder:
-    """Rows in a fixed global order, range-partitioned, with partition and position columns."""
+    """Rows in a fixed global order, tagged with range partition and position."""
 
     def __init__(self, df: DataFrame, order: Sequence[Column]):
-        checkpoint_root(df.sparkSession)
+        spark = df.sparkSession
         tie, slot = "__tie", "__slot"
         ordered = (
             df.withColumn(tie, F.monotonically_increasing_id())
             .orderBy(*order, F.col(tie).asc())
             .withColumn(slot, F.monotonically_increasing_id())
-            .drop(tie)
         )
-        fixed = ordered.checkpoint(eager=True)
-        self.rows = fixed.select(
-            *[c for c in fixed.columns if c != slot],
+        tagged = ordered.select(
+            *[c for c in df.columns],
             F.shiftright(F.col(slot), _POSITION_BITS).alias(PART),
             F.col(slot).bitwiseAND(F.lit(_POSITION_MASK)).alias(POS),
         )
+        self.path = scratch_path(spark, "ordered")
+        tagged.write.mode("overwrite").parquet(self.path)
+        self.rows = spark.read.parquet(self.path)
 
-    def _partition_offsets(self) -> DataFrame:
+    def _offsets(self) -> DataFrame:
         sizes = self.rows.groupBy(PART).agg(F.count(F.lit(1)).alias("__rows"))
-        # One row per non-empty partition: bounded by the partition count.
+        # One row per non-empty range partition: bounded by the partition count.
         return sizes.select(PART, F.coalesce(
-            F.sum("__rows").over(Window.orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)),
+            F.sum("__rows").over(_by_part().rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0)).alias("__offset"))
 
-    def numbered(self, key: str, start: int = 0) -> DataFrame:
-        """The rows with ``key`` = ``start + 1 .. start + N`` in the global order."""
-        offsets = self._partition_offsets()
-        joined = self.rows.join(F.broadcast(offsets), PART)
+    def numbered(self, key: str, start: int = 0, df: DataFrame | None = None) -> DataFrame:
+        """Rows with ``key`` = ``start + 1 .. start + N`` in the global order."""
+        base = self.rows if df is None else df
+        joined = base.join(F.broadcast(self._offsets()), PART)
         return joined.withColumn(
             key, (F.lit(start) + F.col("__offset") + F.col(POS) + F.lit(1)).cast("long")).drop("__offset")
 
-    def _last_rows(self, df: DataFrame, cols: Sequence[str]) -> dict[int, tuple]:
-        """Last row (the given columns) of every non-empty partition, keyed by partition."""
-        last = df.groupBy(PART).agg(F.max_by(F.struct(*cols), F.col(POS)).alias("__last"))
-        return {r[PART]: tuple(r["__last"]) for r in last.collect()}
-
     def with_previous(self, df: DataFrame, cols: Sequence[str], prefix: str = "prev_") -> DataFrame:
-        """Add, for every row, the given columns of the row before it in the global order.
+        """Add the given columns of the row before each row in the global order (NULL for the first).
 
-        ``df`` must be ``self.rows`` or a row-wise projection of it (no shuffle
-        in between), so that its partitions are the ordered ranges.  The first
-        row gets NULLs.  Use numeric or string columns.
+        ``df`` keeps the ``__part`` and ``__pos`` tags of :attr:`rows`.
         """
         cols = list(cols)
-        lasts = self._last_rows(df, cols)
-        carry_in: dict[int, tuple | None] = {}
-        previous = None
-        for part in sorted(lasts):
-            carry_in[part] = previous
-            previous = lasts[part]
-        fields = [StructField(f"{prefix}{c}", df.schema[c].dataType, True) for c in cols]
-        schema = StructType(df.schema.fields + fields)
-
-        def shift(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            carry, started = None, False
-            for pdf in batches:
-                if pdf.empty:
-                    continue
-                if not started:
-                    carry = carry_in.get(int(pdf[PART].iloc[0]))
-                    started = True
-                values = pdf[cols].astype(object)
-                values = values.where(pd.notna(values), None)
-                shifted = values.shift(1)
-                first = [None] * len(cols) if carry is None else list(carry)
-                out = pdf.copy()
-                for i, c in enumerate(cols):
-                    column = shifted[c].tolist()
-                    column[0] = first[i]
-                    out[f"{prefix}{c}"] = pd.Series(column, index=pdf.index, dtype=object)
-                carry = tuple(values.iloc[-1].tolist())
-                yield out
-
-        return df.mapInPandas(shift, schema)
+        inside = Window.partitionBy(PART).orderBy(POS)
+        lasts = df.groupBy(PART).agg(F.max_by(F.struct(*cols), F.col(POS)).alias("__last"))
+        # The last row of the previous non-empty partition, for each partition's first row.
+        boundary = lasts.select(PART, F.lag("__last").over(_by_part()).alias("__carry"))
+        joined = df.join(F.broadcast(boundary), PART)
+        for c in cols:
+            joined = joined.withColumn(
+                f"{prefix}{c}",
+                F.when(F.col(POS) == 0, F.col("__carry").getField(c)).otherwise(F.lag(c).over(inside)))
+        return joined.drop("__carry")
 
     def with_running_max(self, df: DataFrame, group: str | None, value: str, out: str,
                          inclusive: bool = True) -> DataFrame:
-        """Add the running maximum of a non-NULL long ``value`` within each ``group``.
+        """Add the running maximum of ``value`` within ``group`` along the global order.
 
-        The global order must sort by ``group`` first (or ``group`` is None for
-        one running maximum over everything).  With ``inclusive=False`` a row
-        sees only the rows before it, and the first row of a group gets NULL.
+        The order must sort by ``group`` first (``group=None`` means one running
+        maximum over everything).  With ``inclusive=False`` a row sees only the
+        rows before it, and the first row of a group gets NULL.
         """
         key = group or "__all"
         data = df if group else df.withColumn(key, F.lit(0))
+        frame_end = Window.currentRow if inclusive else -1
+        inside = Window.partitionBy(PART, key).orderBy(POS).rowsBetween(Window.unboundedPreceding, frame_end)
         ends = data.groupBy(PART).agg(F.min_by(F.col(key), F.col(POS)).alias("__first"),
                                       F.max_by(F.col(key), F.col(POS)).alias("__last"))
-        bounds = {r[PART]: (r["__first"], r["__last"]) for r in ends.collect()}
-        last_keys = data.sparkSession.createDataFrame(
-            [(p, b[1]) for p, b in bounds.items()],
-            StructType([StructField(PART, data.schema[PART].dataType), StructField(key, data.schema[key].dataType)]))
-        tails = data.join(F.broadcast(last_keys), [PART, key]).groupBy(PART).agg(F.max(value).alias("__m"))
-        tail_max = {r[PART]: r["__m"] for r in tails.collect()}
-        # Walk the (one row per partition) summary: what flows into each partition.
-        carry_in: dict[int, int | None] = {}
-        out_key, out_val = None, None
-        for part in sorted(bounds):
-            first, last = bounds[part]
-            incoming = out_val if (out_key is not None and out_key == first) else None
-            carry_in[part] = incoming
-            own = tail_max.get(part)
-            if first == last:
-                present = [v for v in (incoming, own) if v is not None]
-                out_val = max(present) if present else None
-            else:
-                out_val = own
-            out_key = last
-        schema = StructType(data.schema.fields + [StructField(out, data.schema[value].dataType, True)])
-
-        def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            state_key, state_val, started = None, None, False
-            for pdf in batches:
-                if pdf.empty:
-                    continue
-                if not started:
-                    part = int(pdf[PART].iloc[0])
-                    state_key, state_val = bounds[part][0], carry_in.get(part)
-                    started = True
-                keys = pdf[key]
-                vals = pdf[value].astype("int64")
-                group_id = keys.ne(keys.shift()).cumsum()
-                running = vals.groupby(group_id).cummax()
-                result = running if inclusive else running.groupby(group_id).shift(1)
-                result = result.astype(object).where(result.notna(), None)
-                in_first = (group_id == 1).to_numpy()
-                if keys.iloc[0] == state_key and state_val is not None:
-                    merged = [state_val if v is None else max(v, state_val) for v in result[in_first]]
-                    result.loc[in_first] = merged
-                last_max = int(running.iloc[-1])
-                if keys.iloc[-1] == state_key and bool(in_first.all()) and state_val is not None:
-                    last_max = max(last_max, state_val)
-                state_key, state_val = keys.iloc[-1], last_max
-                o = pdf.copy()
-                o[out] = result.values
-                yield o
-
-        scanned = data.mapInPandas(scan, schema)
-        return scanned if group else scanned.drop(key)
+        tails = (data.join(F.broadcast(ends.select(PART, F.col("__last").alias(key))), [PART, key])
+                 .groupBy(PART).agg(F.max(value).alias("__tail")))
+        summary = ends.join(tails, PART, "left")
+        # Rows are sorted by group, so every earlier partition ending in this
+        # partition's first group ends in one unbroken run of that group.
+        earlier = summary.select(F.col(PART).alias("__q"), F.col("__last").alias("__k"), "__tail")
+        carries = (ends.join(earlier, (earlier["__k"] == ends["__first"]) & (earlier["__q"] < ends[PART]))
+                   .groupBy(PART, "__first").agg(F.max("__tail").alias("__carry")))
+        joined = data.join(F.broadcast(carries), PART, "left")
+        local = F.max(value).over(inside)
+        carried = F.when(F.col(key) == F.col("__first"), F.col("__carry"))
+        result = joined.withColumn(out, F.greatest(local, carried)).drop("__first", "__carry")
+        return result if group else result.drop(key)
 
 
 def dense_keys(df: DataFrame, order: list[Column], key: str = "surrogateKEY", start: int = 0) -> DataFrame:
