@@ -14,8 +14,9 @@ from marquee.streaming import feed as streams
 JOBS = {}
 for module in (load_jobs, record_reports, feed_reports, landing_jobs, streams):
     for name in available():
-        if hasattr(module, name) and callable(getattr(module, name)):
-            JOBS[name] = getattr(module, name)
+        job = getattr(module, name, None)
+        if callable(job) and job.__module__ == module.__name__:
+            JOBS[name] = job
 
 
 def test_every_sql_has_a_job():
