@@ -80,7 +80,7 @@ def runtime_quantile_rows(records: DataFrame, accuracy: int = 10000) -> DataFram
 
 def approx_runtime_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of absolute runtime per language."""
-    return runtime_quantile_rows(records_of(spark, sf_dir))
+    return runtime_quantile_rows(records_of(spark, sf_dir, ("OriginalLanguage", "RunTime")))
 
 
 def frequent_id_rows(feed: DataFrame, support: float = 0.01) -> DataFrame:

@@ -24,6 +24,9 @@ from marquee.operators.duplicates import join_per_key
 from marquee.plans.record_reports import records_of
 
 RUNTIME_MIN, RUNTIME_MAX = 1, 400
+# Record fields the models read.
+MODEL_FIELDS = ("Id", "RunTime", "Budget", "Revenue", "Price", "ReleaseDate", "Title", "Overview", "Tagline",
+                "OriginalLanguage", "genres")
 MAX_GENRES = 3
 TEXT_FEATURES = 1 << 18
 
@@ -102,7 +105,7 @@ def runtime_imputation_rows(records: DataFrame) -> DataFrame:
 
 def runtime_imputation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A whole-minute runtime in [1, 400] for every record whose runtime is missing."""
-    return runtime_imputation_rows(records_of(spark, sf_dir))
+    return runtime_imputation_rows(records_of(spark, sf_dir, MODEL_FIELDS))
 
 
 def _split_by_id(rows: DataFrame, holdout: float, seed: int) -> tuple[DataFrame, DataFrame]:
@@ -222,7 +225,7 @@ def genre_imputation_rows(records: DataFrame) -> DataFrame:
 
 def genre_imputation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One to three predicted genre ids with scores for every record whose genre array is missing or empty."""
-    return genre_imputation_rows(records_of(spark, sf_dir))
+    return genre_imputation_rows(records_of(spark, sf_dir, MODEL_FIELDS))
 
 
 @dataclass

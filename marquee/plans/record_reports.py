@@ -34,10 +34,14 @@ from marquee.session import use_utc
 from marquee.sources.tables import document_records, read_table
 
 
-def records_of(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All records of all landed documents: doc_id, file_name, landed_at, pos, movie."""
+def records_of(spark: SparkSession, sf_dir: str, fields: tuple[str, ...] | None = None) -> DataFrame:
+    """All records of all landed documents: doc_id, file_name, landed_at, pos, movie.
+
+    Jobs that use only some record fields name them in ``fields``, so the scan
+    reads only those nested columns.
+    """
     use_utc(spark)
-    return document_records(read_table(spark, sf_dir, "movie_docs"))
+    return document_records(read_table(spark, sf_dir, "movie_docs"), fields=fields)
 
 
 def _field(name: str) -> Column:
@@ -54,7 +58,7 @@ def runtime_split_rows(records: DataFrame) -> DataFrame:
 
 def runtime_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every record once: clean (runtime >= 0), quarantine (< 0) or unclassified (NULL)."""
-    return runtime_split_rows(records_of(spark, sf_dir))
+    return runtime_split_rows(records_of(spark, sf_dir, ("RunTime",)))
 
 
 def budget_split_rows(records: DataFrame) -> DataFrame:
@@ -65,7 +69,7 @@ def budget_split_rows(records: DataFrame) -> DataFrame:
 
 def budget_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every record once: clean (budget >= 1,000,000), quarantine (below) or unclassified (NULL)."""
-    return budget_split_rows(records_of(spark, sf_dir))
+    return budget_split_rows(records_of(spark, sf_dir, ("Budget",)))
 
 
 def quarantine_reasons(records: DataFrame) -> DataFrame:
@@ -85,7 +89,7 @@ def quarantine_reasons(records: DataFrame) -> DataFrame:
 
 def quarantine_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every record with a negative or missing runtime, or a low or missing budget, with all reasons."""
-    return quarantine_reasons(records_of(spark, sf_dir))
+    return quarantine_reasons(records_of(spark, sf_dir, ("Id", "RunTime", "Budget")))
 
 
 def sample_rows(rows: DataFrame, fraction: float, seed: int, identity: list[str]) -> DataFrame:
@@ -119,7 +123,7 @@ def language_quality(records: DataFrame) -> DataFrame:
 
 def language_quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per language: records with a runtime, repairs needed, repaired runtime and budget totals."""
-    return language_quality(records_of(spark, sf_dir))
+    return language_quality(records_of(spark, sf_dir, ("OriginalLanguage", "RunTime", "Budget")))
 
 
 # --- whole-record frequencies -------------------------------------------------------
@@ -300,24 +304,24 @@ def title_issue_rows(records: DataFrame) -> DataFrame:
 
 def title_text_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Records whose title is padded with white space, not in NFC form, or over 200 characters."""
-    return title_issue_rows(records_of(spark, sf_dir))
+    return title_issue_rows(records_of(spark, sf_dir, ("Id", "Title")))
 
 
 # --- genres and languages ---------------------------------------------------------
 
 def genre_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Distinct (genre id, name) pairs with a non-empty name, from all records."""
-    return build_genre_lookup(records_of(spark, sf_dir))
+    return build_genre_lookup(records_of(spark, sf_dir, ("genres",)))
 
 
 def movie_genre_junction(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One numbered row per record and genre element, in movie id then genre id order."""
-    return build_junction(records_of(spark, sf_dir))
+    return build_junction(records_of(spark, sf_dir, ("Id", "genres")))
 
 
 def language_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every distinct OriginalLanguage value, NULL included, numbered in ascending order."""
-    return build_language_lookup(records_of(spark, sf_dir))
+    return build_language_lookup(records_of(spark, sf_dir, ("OriginalLanguage",)))
 
 
 def genre_name_conflict_rows(lookup: DataFrame) -> DataFrame:
@@ -329,7 +333,7 @@ def genre_name_conflict_rows(lookup: DataFrame) -> DataFrame:
 
 def genre_name_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Genre ids carrying two or more names in the genre lookup."""
-    return genre_name_conflict_rows(build_genre_lookup(records_of(spark, sf_dir)))
+    return genre_name_conflict_rows(build_genre_lookup(records_of(spark, sf_dir, ("genres",))))
 
 
 def junction_orphan_rows(records: DataFrame) -> DataFrame:
@@ -341,7 +345,7 @@ def junction_orphan_rows(records: DataFrame) -> DataFrame:
 
 def junction_orphans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Junction genre ids without a genre lookup row, with how many junction rows use them."""
-    return junction_orphan_rows(records_of(spark, sf_dir))
+    return junction_orphan_rows(records_of(spark, sf_dir, ("genres",)))
 
 
 def _distinct_genre_ids(records: DataFrame) -> Column:
@@ -357,7 +361,7 @@ def genre_movie_count_rows(records: DataFrame) -> DataFrame:
 
 def genre_movie_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per genre id: distinct movies and records listing it."""
-    return genre_movie_count_rows(records_of(spark, sf_dir))
+    return genre_movie_count_rows(records_of(spark, sf_dir, ("Id", "genres")))
 
 
 def genre_pair_rows(records: DataFrame) -> DataFrame:
@@ -372,7 +376,7 @@ def genre_pair_rows(records: DataFrame) -> DataFrame:
 
 def genre_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many records list each pair of genre ids together."""
-    return genre_pair_rows(records_of(spark, sf_dir))
+    return genre_pair_rows(records_of(spark, sf_dir, ("genres",)))
 
 
 def genre_language_pivot_rows(records: DataFrame) -> DataFrame:
@@ -385,7 +389,7 @@ def genre_language_pivot_rows(records: DataFrame) -> DataFrame:
 
 def genre_language_pivot(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per language, a map from genre id to the number of records listing it."""
-    return genre_language_pivot_rows(records_of(spark, sf_dir))
+    return genre_language_pivot_rows(records_of(spark, sf_dir, ("OriginalLanguage", "genres")))
 
 
 def top_budget_rows(records: DataFrame, top: int = 3) -> DataFrame:
@@ -400,7 +404,7 @@ def top_budget_rows(records: DataFrame, top: int = 3) -> DataFrame:
 
 def top_budget_per_language(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each language, the three movies with the largest budget."""
-    return top_budget_rows(records_of(spark, sf_dir))
+    return top_budget_rows(records_of(spark, sf_dir, ("OriginalLanguage", "Id", "Budget")))
 
 
 # --- versions per movie -----------------------------------------------------------

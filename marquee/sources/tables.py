@@ -23,15 +23,25 @@ def read_named(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def document_records(docs: DataFrame, keep: tuple[str, ...] = ("doc_id", "file_name", "landed_at")) -> DataFrame:
+def document_records(docs: DataFrame, keep: tuple[str, ...] = ("doc_id", "file_name", "landed_at"),
+                     fields: tuple[str, ...] | None = None) -> DataFrame:
     """One row per record of every landed document.
 
     ``movie`` holds the record struct and ``pos`` its 1-based position in the
     document's array.  NULL and empty arrays contribute no rows; a NULL element
     gives a row whose ``movie`` is NULL.  Columns named in ``keep`` are carried
     along from the document.
+
+    With ``fields``, ``movie`` holds only those record fields (a NULL element
+    then gives all of them NULL).  The per-field arrays are zipped before the
+    explode, which lets the Parquet scan read just those nested columns
+    instead of whole records.
     """
-    exploded = docs.select(*keep, F.posexplode("movie").alias("pos0", "movie"))
+    if fields is None:
+        exploded = docs.select(*keep, F.posexplode("movie").alias("pos0", "movie"))
+    else:
+        zipped = F.arrays_zip(*[F.col("movie").getField(f).alias(f) for f in fields])
+        exploded = docs.select(*keep, F.posexplode(zipped).alias("pos0", "movie"))
     return exploded.select(*keep, (F.col("pos0") + 1).cast("int").alias("pos"), "movie")
 
 
