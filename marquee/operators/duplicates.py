@@ -7,9 +7,11 @@ on the map side, so one record copied millions of times costs one partial
 count per task.
 
 Bringing a per-key value back to its rows is a join on the key.  A key with a
-huge number of rows would send all of them to one reducer, so keys holding at
-least ``1/max_hot`` of all rows are joined through a broadcast of at most
-``max_hot`` rows, and only the remaining rows are shuffled.
+huge number of rows would send all of them to one reducer, so the ``max_hot``
+keys with the most rows are joined through a broadcast (at most ``max_hot``
+rows, a bound that does not grow with the data), and only the remaining rows
+are shuffled.  Any key outside that set holds at most ``1/max_hot`` of the
+rows.
 """
 
 from __future__ import annotations
@@ -29,10 +31,10 @@ def group_counts(df: DataFrame, key: str | Column, count_name: str = "copies") -
             .groupBy("__key").agg(F.count(F.lit(1)).alias(count_name)))
 
 
-def hot_threshold(counts: DataFrame, count_name: str, max_hot: int = DEFAULT_MAX_HOT) -> int:
-    """Smallest row count that makes a key hot: at most ``max_hot`` keys can reach it."""
-    total = counts.agg(F.sum(count_name)).first()[0] or 0
-    return max(2, -(-int(total) // max_hot))
+def hot_keys(counts: DataFrame, count_name: str, max_hot: int = DEFAULT_MAX_HOT) -> DataFrame:
+    """The (at most ``max_hot``) keys with the most rows, among keys with two or more rows."""
+    return (counts.filter(F.col(count_name) >= 2)
+            .orderBy(F.col(count_name).desc()).limit(max_hot).select("__key"))
 
 
 def join_per_key(rows: DataFrame, key: str, table: DataFrame, counts: DataFrame | None = None,
@@ -45,14 +47,13 @@ def join_per_key(rows: DataFrame, key: str, table: DataFrame, counts: DataFrame
     """
     if counts is None:
         counts = group_counts(rows, key, "__rows")
-    threshold = hot_threshold(counts, counts.columns[1], max_hot)
-    hot_keys = counts.filter(F.col(counts.columns[1]) >= threshold).select("__key")
-    hot_table = table.join(hot_keys, "__key", "left_semi")
+    hot = hot_keys(counts, counts.columns[1], max_hot)
+    hot_table = table.join(F.broadcast(hot), "__key", "left_semi")
     marked = hot_table.withColumn("__hot", F.lit(True))
     probed = rows.join(F.broadcast(marked), rows[key] == marked["__key"], "left").drop("__key")
     hot_rows = probed.filter(F.col("__hot").isNotNull()).drop("__hot")
     cold = probed.filter(F.col("__hot").isNull()).drop("__hot", *[c for c in table.columns if c != "__key"])
-    cold_table = table.join(hot_keys, "__key", "left_anti")
+    cold_table = table.join(F.broadcast(hot), "__key", "left_anti")
     cold_rows = cold.join(cold_table, cold[key] == cold_table["__key"], "left").drop("__key")
     return hot_rows.unionByName(cold_rows)
 

@@ -23,6 +23,7 @@ from marquee.functions.record import (
     record_struct,
     utc_date,
 )
+from marquee.operators.duplicates import join_per_key
 from marquee.operators.merge import update_matched
 from marquee.operators.storage import save_table, use_database
 from marquee.plans.pipeline import (
@@ -213,9 +214,12 @@ def deduplicated_silver(spark: SparkSession, sf_dir: str, ingest_time: datetime
 def silver_language_keys(spark: SparkSession, sf_dir: str, ingest_time: datetime = DEFAULT_INGEST_TIME) -> DataFrame:
     """Every silver row with the language lookup key of its OriginalLanguage (NULL matches NULL)."""
     lake = full_load_lake(spark, sf_dir, ingest_time)
-    silver = lake.silver.read().select("surrogateKEY", "OriginalLanguage")
-    lookup = lake.language.read()
-    joined = silver.join(lookup, silver["OriginalLanguage"].eqNullSafe(lookup["name"]), "left")
+    # Struct keys compare NULL fields as equal, so a NULL language meets the lookup's NULL row.
+    silver = (lake.silver.read().select("surrogateKEY", "OriginalLanguage")
+              .withColumn("__lang", F.struct("OriginalLanguage")))
+    lookup = lake.language.read().select(F.struct(F.col("name").alias("OriginalLanguage")).alias("__key"),
+                                         "language_id")
+    joined = join_per_key(silver, "__lang", lookup)
     return joined.select("surrogateKEY", "OriginalLanguage", "language_id")
 
 
@@ -261,5 +265,17 @@ __all__ = [
     "publish_dimensions", "full_movie_load", "incremental_batch_load", "silver_load_restart",
     "status_update_merge", "catalog_registration", "bronze_integrity_check", "bronze_status_summary",
     "layer_reconciliation", "deduplicated_silver", "silver_language_keys", "draft_bronze_table",
-    "draft_silver_gate", "GENRE", "LANGUAGE", "MOVIE_GENRE", "SILVER",
+    "draft_silver_gate", "full_load_counts", "GENRE", "LANGUAGE", "MOVIE_GENRE", "SILVER",
 ]
+
+
+def full_load_counts(spark: SparkSession, sf_dir: str, ingest_time: datetime = DEFAULT_INGEST_TIME) -> DataFrame:
+    """The counts one full load reports: loaded, quarantined, unclassified, budget-repaired and duplicate rows.
+
+    The counts are observed while the load writes its tables, so reporting
+    them costs no extra pass over the data.
+    """
+    report = full_load_lake(spark, sf_dir, ingest_time).report
+    names = ["loaded", "quarantined", "unclassified", "budget_repaired", "duplicate_rows"]
+    return spark.createDataFrame([tuple(int(report.get(n, 0)) for n in names)],
+                                 ", ".join(f"{n} bigint" for n in names))
