@@ -117,10 +117,10 @@ def price_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def late_update_rows(feed: DataFrame) -> DataFrame:
-    messages = (distinct_messages(feed)
-                .filter(F.col("record").isNotNull() & _rec("Id").isNotNull() & _rec("UpdatedDate").isNotNull())
-                .select("msg_id", "published_at", _rec("Id").alias("Id"),
-                        F.unix_micros(_rec("UpdatedDate")).alias("u")))
+    # Copies of a message are identical, so project first and shuffle only these fields.
+    messages = distinct_messages(
+        feed.filter(F.col("record").isNotNull() & _rec("Id").isNotNull() & _rec("UpdatedDate").isNotNull())
+        .select("msg_id", "published_at", _rec("Id").alias("Id"), F.unix_micros(_rec("UpdatedDate")).alias("u")))
     order = GlobalOrder(messages, [F.col("Id").asc(), F.col("msg_id").asc()])
     seen = order.with_running_max(order.rows, "Id", "u", "newest", inclusive=False)
     late = seen.filter(F.col("newest").isNotNull() & (F.col("u") < F.col("newest")))
@@ -137,10 +137,10 @@ SESSION_GAP_MINUTES = 30
 
 
 def edit_session_rows(feed: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
-    messages = (distinct_messages(feed)
-                .filter(F.col("record").isNotNull() & _rec("Id").isNotNull() & _rec("UpdatedDate").isNotNull())
-                .select("msg_id", _rec("Id").alias("Id"), F.unix_micros(_rec("UpdatedDate")).alias("u"),
-                        _rec("UpdatedBy").alias("editor")))
+    messages = distinct_messages(
+        feed.filter(F.col("record").isNotNull() & _rec("Id").isNotNull() & _rec("UpdatedDate").isNotNull())
+        .select("msg_id", _rec("Id").alias("Id"), F.unix_micros(_rec("UpdatedDate")).alias("u"),
+                _rec("UpdatedBy").alias("editor")))
     order = GlobalOrder(messages, [F.col("Id").asc(), F.col("u").asc(), F.col("msg_id").asc()])
     numbered = order.numbered("g")
     linked = order.with_previous(numbered, ["Id", "u"])
@@ -166,8 +166,8 @@ def edit_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def feed_latest_rows(feed: DataFrame) -> DataFrame:
     """Latest record per Id from distinct messages: greatest UpdatedDate (NULL oldest), then msg_id."""
-    rows = (distinct_messages(feed).filter(F.col("record").isNotNull() & _rec("Id").isNotNull())
-            .select(_rec("Id").alias("Id"), "msg_id", "record"))
+    rows = distinct_messages(feed.filter(F.col("record").isNotNull() & _rec("Id").isNotNull())
+                             .select(_rec("Id").alias("Id"), "msg_id", "record"))
     latest = latest_per_key(rows, "Id", [F.col("record.UpdatedDate"), F.col("msg_id")], ["msg_id", "record"])
     return latest.select("Id", "msg_id", *[F.col("record").getField(n).alias(n) for n in RECORD_FIELDS if n != "Id"])
 

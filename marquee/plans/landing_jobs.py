@@ -6,7 +6,6 @@ import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marquee.functions.record import record_columns
 from marquee.operators.storage import VersionedTable
@@ -76,4 +75,4 @@ def raw_json_to_bronze(spark: SparkSession, sf_dir: str, ingest_time: datetime =
 
 
 __all__ = ["file_inventory", "json_scan_schema", "json_scan_inferred", "corrupt_file_quarantine",
-           "json_bad_values", "schema_drift_report", "raw_json_to_bronze", "load_uploads_to_bronze", "F"]
+           "json_bad_values", "schema_drift_report", "raw_json_to_bronze", "load_uploads_to_bronze"]

@@ -65,8 +65,15 @@ def run_to_end(writer: DataStreamWriter, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def unique_messages(feed: DataFrame) -> DataFrame:
-    """Drop redelivered copies (same msg_id) with state bounded by the publish-time watermark."""
+def unique_messages(feed: DataFrame, *columns) -> DataFrame:
+    """Drop redelivered copies (same msg_id) with state bounded by the publish-time watermark.
+
+    Copies are identical, so a job that needs only some fields names them in
+    ``columns`` (expressions over the message) and only those are shuffled and
+    kept in state; ``msg_id`` and ``published_at`` are always kept.
+    """
+    if columns:
+        feed = feed.select("msg_id", "published_at", *columns)
     return feed.withWatermark("published_at", REDELIVERY_HORIZON).dropDuplicatesWithinWatermark(["msg_id"])
 
 
@@ -160,7 +167,8 @@ def feed_latest_version_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
 # --- runtime routing -----------------------------------------------------------------------------
 
 def routed_rows(messages: DataFrame) -> DataFrame:
-    kept = messages.filter(F.col("record").isNotNull())
+    present = ~F.col("__tombstone") if "__tombstone" in messages.columns else F.col("record").isNotNull()
+    kept = messages.filter(present)
     runtime = F.col("record.RunTime")
     label = runtime_split(runtime)
     split = F.when(label == "quarantine", F.lit("repaired")).otherwise(label)
@@ -178,7 +186,9 @@ def stream_quality_split(spark: SparkSession, folder: str, location: StreamLocat
         rows.filter(F.col("split") == "unclassified").write.mode("overwrite").parquet(_batch_path(hold, batch_id))
         rows.unpersist()
 
-    messages = unique_messages(table_stream(spark, folder, "movie_feed"))
+    messages = unique_messages(table_stream(spark, folder, "movie_feed"), F.struct(
+        F.col("record.Id").alias("Id"), F.col("record.RunTime").alias("RunTime"),
+        F.col("record.Budget").alias("Budget")).alias("record"), F.col("record").isNull().alias("__tombstone"))
     run_to_end(messages.writeStream.foreachBatch(route), location.checkpoint)
     return _read_batches(spark, silver).unionByName(_read_batches(spark, hold))
 
@@ -218,7 +228,8 @@ def stream_hourly_counts(spark: SparkSession, folder: str, location: StreamLocat
     def store(batch: DataFrame, batch_id: int) -> None:
         hourly_partials(batch).write.mode("overwrite").parquet(_batch_path(partial_root, batch_id))
 
-    messages = unique_messages(table_stream(spark, folder, "movie_feed"))
+    messages = unique_messages(table_stream(spark, folder, "movie_feed"), F.struct(
+        F.col("record.Id").alias("Id"), F.col("record.RunTime").alias("RunTime")).alias("record"))
     run_to_end(messages.writeStream.foreachBatch(store), location.checkpoint)
     return combine_hourly(_read_batches(spark, partial_root))
 
