@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.record import (
+    BUDGET_FLOOR,
     RECORD_FIELDS,
     STATUS_LOADED,
     STATUS_NEW,
@@ -24,7 +25,6 @@ from marquee.functions.record import (
     record_columns,
     repaired_budget,
     repaired_runtime,
-    BUDGET_FLOOR,
 )
 from marquee.operators.dimensions import genre_lookup, language_lookup, movie_genre_junction
 from marquee.operators.duplicates import duplicate_flag, with_group_count
@@ -136,23 +136,30 @@ def append_new_to_silver(lake: MovieLake) -> None:
     lake.register(SILVER)
 
 
-def mark_loaded_in_bronze(lake: MovieLake) -> None:
-    """Second half of the silver load: set bronze status by each row's runtime.
+def _loaded_status(bronze: DataFrame) -> DataFrame:
+    """Bronze with new rows' status set from their runtime (other rows unchanged).
 
-    Every new row with a runtime is in silver after the first half, and its
-    status depends only on its own runtime, so the keyed update is a
+    Every new row with a runtime is in silver once the silver append is done,
+    and its status depends only on its own runtime, so the keyed update is a
     projection of bronze rather than a join back to silver.
     """
-    bronze = lake.bronze.read()
     status = F.when(F.col("status") == STATUS_NEW, load_status(F.col("movie.RunTime"))).otherwise(F.col("status"))
-    updated = bronze.withColumn("status", status).select(*BRONZE_COLUMNS)
-    obs = Observation("bronze_status")
-    updated = updated.observe(
+    return bronze.withColumn("status", status)
+
+
+def _observe_status(df: DataFrame, obs: Observation) -> DataFrame:
+    return df.observe(
         obs,
         F.count_if(F.col("status") == STATUS_LOADED).alias("loaded"),
         F.count_if(F.col("status") == STATUS_QUARANTINED).alias("quarantined"),
         F.count_if(F.col("status") == STATUS_NEW).alias("unclassified"),
     )
+
+
+def mark_loaded_in_bronze(lake: MovieLake) -> None:
+    """Second half of the silver load: set bronze status by each row's runtime."""
+    obs = Observation("bronze_status")
+    updated = _observe_status(_loaded_status(lake.bronze.read()).select(*BRONZE_COLUMNS), obs)
     lake.bronze.replace(updated)
     lake.report.update(obs.get)
     lake.register(BRONZE)
@@ -177,19 +184,36 @@ def repair_silver_budgets(lake: MovieLake) -> DataFrame:
     return lake.silver.read()
 
 
-def audit_bronze_duplicates(lake: MovieLake) -> DataFrame:
-    """Write dup_status for every bronze row; load status is left as it is."""
-    bronze = lake.bronze.read()
+def _flag_duplicates(bronze: DataFrame, obs: Observation) -> DataFrame:
     counted = with_group_count(bronze, "movie", "__copies")
     flagged = counted.withColumn("dup_status", duplicate_flag(F.col("__copies"))).select(*BRONZE_COLUMNS)
+    return flagged.observe(obs, F.count_if(F.col("dup_status") == "duplicated").alias("duplicate_rows"))
+
+
+def audit_bronze_duplicates(lake: MovieLake) -> DataFrame:
+    """Write dup_status for every bronze row; load status is left as it is."""
     obs = Observation("duplicates")
-    flagged = flagged.observe(obs, F.count_if(F.col("dup_status") == "duplicated").alias("duplicate_rows"))
-    lake.bronze.replace(flagged)
+    lake.bronze.replace(_flag_duplicates(lake.bronze.read(), obs))
     lake.report.update(obs.get)
     lake.register(BRONZE)
     return lake.bronze.read()
 
 
+def mark_loaded_and_audit(lake: MovieLake) -> None:
+    """The status update and the duplicate audit in one rewrite of bronze.
+
+    Both only rewrite bronze rows, and the duplicate flag does not depend on
+    the status, so the full load pays for one bronze rewrite instead of two.
+    Run after the silver append, like :func:`mark_loaded_in_bronze`.
+    """
+    status_obs, dup_obs = Observation("bronze_status"), Observation("duplicates")
+    updated = _flag_duplicates(_observe_status(_loaded_status(lake.bronze.read()), status_obs), dup_obs)
+    lake.bronze.replace(updated)
+    lake.report.update(status_obs.get)
+    lake.report.update(dup_obs.get)
+    lake.register(BRONZE)
+
+
 def publish_dimension_tables(lake: MovieLake) -> DataFrame:
     """Build the genre lookup, movie-genre junction and language lookup from all of bronze."""
     bronze = lake.bronze.read()
@@ -224,9 +248,9 @@ def run_full_load(lake: MovieLake, records: DataFrame, ingest_time: datetime = D
     budget-repaired and duplicate rows.
     """
     load_raw_to_bronze(lake, records, ingest_time)
-    load_bronze_to_silver(lake)
+    append_new_to_silver(lake)
+    mark_loaded_and_audit(lake)
     repair_silver_budgets(lake)
-    audit_bronze_duplicates(lake)
     publish_dimension_tables(lake)
     log.info("movie load counts: %s", lake.report)
     return flatten_bronze(lake.bronze.read())
