@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from marquee.functions.record import RECORD_FIELDS, record_columns
+from marquee.functions.record import DOCUMENT_TYPE, RECORD_FIELDS, record_columns
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -58,3 +59,28 @@ def distinct_messages(feed: DataFrame) -> DataFrame:
 def feed_flat(feed: DataFrame, keep: tuple[str, ...] = ("msg_id", "topic_partition", "published_at", "movie_id")) -> DataFrame:
     """Feed messages with the payload spread into its 19 fields (all NULL for a tombstone)."""
     return feed.select(*keep, *[F.col("record").getField(n).alias(n) for n in RECORD_FIELDS])
+
+
+def read_json_documents(spark: SparkSession, path: str, schema=None, mode: str = "PERMISSIVE",
+                        corrupt_column: str | None = None) -> DataFrame:
+    """Read a folder of multi-line JSON files, one document per file, with a fixed schema.
+
+    ``mode`` is Spark's parse mode; with ``corrupt_column`` an unreadable file
+    keeps its text in that column instead of vanishing as a NULL document.
+    """
+    schema = schema or DOCUMENT_TYPE
+    reader = spark.read.option("multiLine", True).option("mode", mode)
+    if corrupt_column:
+        schema = StructType(schema.fields + [StructField(corrupt_column, StringType())])
+        reader = reader.option("columnNameOfCorruptRecord", corrupt_column)
+    return reader.schema(schema).json(path)
+
+
+def list_files(spark: SparkSession, path: str, pattern: str | None = None) -> DataFrame:
+    """Files under a folder with their path, name, size and modification time (content is not read)."""
+    reader = spark.read.format("binaryFile")
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
+    files = reader.load(path)
+    return files.select("path", F.element_at(F.split("path", "/"), -1).alias("file_name"),
+                        "length", "modificationTime")
