@@ -55,56 +55,58 @@ DEFAULT_FIRST_INGEST = datetime(2026, 4, 1, 6, 0, 0, tzinfo=timezone.utc)
 DEFAULT_SOURCE_LABEL = "movie_docs"
 
 
-def _records(spark: SparkSession, sf_dir: str) -> DataFrame:
+def landed_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All records of the landed documents, whole."""
     return document_records(read_table(spark, sf_dir, "movie_docs"))
 
 
-def _lake(spark: SparkSession, purpose: str, database: str | None = None) -> MovieLake:
+def new_lake(spark: SparkSession, purpose: str, database: str | None = None) -> MovieLake:
+    """A fresh lake under the shared folder, in its own catalog database."""
     use_utc(spark)
     return MovieLake(spark, scratch_path(spark, purpose), database or f"movies_{uuid.uuid4().hex[:12]}")
 
 
 def raw_to_bronze(spark: SparkSession, sf_dir: str, ingest_time: datetime = DEFAULT_INGEST_TIME) -> DataFrame:
     """Load every landed record into bronze with a dense whole-record-ordered key."""
-    lake = _lake(spark, "raw_to_bronze")
-    return flatten_bronze(load_raw_to_bronze(lake, _records(spark, sf_dir), ingest_time))
+    lake = new_lake(spark, "raw_to_bronze")
+    return flatten_bronze(load_raw_to_bronze(lake, landed_records(spark, sf_dir), ingest_time))
 
 
 def bronze_to_silver(spark: SparkSession, sf_dir: str, ingest_time: datetime = DEFAULT_INGEST_TIME) -> DataFrame:
     """Load new bronze rows with a runtime into silver; negative runtimes are repaired."""
-    lake = _lake(spark, "bronze_to_silver")
-    load_raw_to_bronze(lake, _records(spark, sf_dir), ingest_time)
+    lake = new_lake(spark, "bronze_to_silver")
+    load_raw_to_bronze(lake, landed_records(spark, sf_dir), ingest_time)
     return load_bronze_to_silver(lake).select(*SILVER_COLUMNS)
 
 
 def silver_budget_repair(spark: SparkSession, sf_dir: str, ingest_time: datetime = DEFAULT_INGEST_TIME) -> DataFrame:
     """Raise every silver budget below one million to one million, rewriting silver once."""
-    lake = _lake(spark, "silver_budget_repair")
-    load_raw_to_bronze(lake, _records(spark, sf_dir), ingest_time)
+    lake = new_lake(spark, "silver_budget_repair")
+    load_raw_to_bronze(lake, landed_records(spark, sf_dir), ingest_time)
     load_bronze_to_silver(lake)
     return repair_silver_budgets(lake).select(*SILVER_COLUMNS)
 
 
 def bronze_duplicate_audit(spark: SparkSession, sf_dir: str, ingest_time: datetime = DEFAULT_INGEST_TIME) -> DataFrame:
     """Flag every bronze row as duplicated or non_duplicated, keeping its load status."""
-    lake = _lake(spark, "bronze_duplicate_audit")
-    load_raw_to_bronze(lake, _records(spark, sf_dir), ingest_time)
+    lake = new_lake(spark, "bronze_duplicate_audit")
+    load_raw_to_bronze(lake, landed_records(spark, sf_dir), ingest_time)
     load_bronze_to_silver(lake)
     return audit_bronze_duplicates(lake).select("surrogateKEY", "status", "dup_status")
 
 
 def publish_dimensions(spark: SparkSession, sf_dir: str, ingest_time: datetime = DEFAULT_INGEST_TIME) -> DataFrame:
     """Publish genre, movieGenre and languageLookup from all bronze records, as one tagged table."""
-    lake = _lake(spark, "publish_dimensions")
-    load_raw_to_bronze(lake, _records(spark, sf_dir), ingest_time)
+    lake = new_lake(spark, "publish_dimensions")
+    load_raw_to_bronze(lake, landed_records(spark, sf_dir), ingest_time)
     return publish_dimension_tables(lake)
 
 
 def full_load_lake(spark: SparkSession, sf_dir: str, ingest_time: datetime = DEFAULT_INGEST_TIME,
                    database: str | None = None) -> MovieLake:
     """Run the whole load into a fresh lake and return it."""
-    lake = _lake(spark, "full_movie_load", database)
-    run_full_load(lake, _records(spark, sf_dir), ingest_time)
+    lake = new_lake(spark, "full_movie_load", database)
+    run_full_load(lake, landed_records(spark, sf_dir), ingest_time)
     return lake
 
 
@@ -117,8 +119,8 @@ def incremental_batch_load(spark: SparkSession, sf_dir: str, cut: datetime = DEF
                            first_ingest: datetime = DEFAULT_FIRST_INGEST,
                            second_ingest: datetime = DEFAULT_INGEST_TIME) -> DataFrame:
     """Two batches split by landing time; the second keys after the first and loads only new rows."""
-    lake = _lake(spark, "incremental_batch_load")
-    records = _records(spark, sf_dir)
+    lake = new_lake(spark, "incremental_batch_load")
+    records = landed_records(spark, sf_dir)
     for batch, ingest_time in ((records.filter(F.col("landed_at") < F.lit(cut)), first_ingest),
                                (records.filter(F.col("landed_at") >= F.lit(cut)), second_ingest)):
         load_raw_to_bronze(lake, batch, ingest_time)
@@ -128,8 +130,8 @@ def incremental_batch_load(spark: SparkSession, sf_dir: str, cut: datetime = DEF
 
 def silver_load_restart(spark: SparkSession, sf_dir: str, ingest_time: datetime = DEFAULT_INGEST_TIME) -> DataFrame:
     """Silver after a load that stopped between the silver append and the status update, then reran."""
-    lake = _lake(spark, "silver_load_restart")
-    load_raw_to_bronze(lake, _records(spark, sf_dir), ingest_time)
+    lake = new_lake(spark, "silver_load_restart")
+    load_raw_to_bronze(lake, landed_records(spark, sf_dir), ingest_time)
     append_new_to_silver(lake)  # the interrupted first attempt
     load_bronze_to_silver(lake)  # the rerun to completion
     return lake.silver.read().select(*SILVER_COLUMNS)
@@ -145,8 +147,8 @@ def status_source(bronze: DataFrame) -> DataFrame:
 
 def status_update_merge(spark: SparkSession, sf_dir: str, ingest_time: datetime = DEFAULT_INGEST_TIME) -> DataFrame:
     """Update bronze status from a keyed source; unmatched rows keep 'new'."""
-    lake = _lake(spark, "status_update_merge")
-    bronze = load_raw_to_bronze(lake, _records(spark, sf_dir), ingest_time)
+    lake = new_lake(spark, "status_update_merge")
+    bronze = load_raw_to_bronze(lake, landed_records(spark, sf_dir), ingest_time)
     updated = update_matched(bronze, status_source(bronze), "surrogateKEY", "status")
     lake.bronze.replace(updated.select(*BRONZE_COLUMNS))
     lake.register(BRONZE)
@@ -244,7 +246,7 @@ def draft_bronze_table(spark: SparkSession, sf_dir: str, source_label: str = DEF
     location = scratch_path(spark, "draft_bronze")
     database = f"draft_{uuid.uuid4().hex[:12]}"
     use_database(spark, database)
-    save_table(draft_bronze_rows(_records(spark, sf_dir), source_label, ingest_time),
+    save_table(draft_bronze_rows(landed_records(spark, sf_dir), source_label, ingest_time),
                "bronze", location, "overwrite", database)
     return spark.table(f"`{database}`.`bronze`")
 
@@ -254,7 +256,7 @@ def draft_silver_gate(spark: SparkSession, sf_dir: str) -> DataFrame:
     use_utc(spark)
     database = f"draft_{uuid.uuid4().hex[:12]}"
     use_database(spark, database)
-    flat = _records(spark, sf_dir).select(*record_columns("movie"))
+    flat = landed_records(spark, sf_dir).select(*record_columns("movie"))
     gated = flat.filter(passes_both_rules(F.col("RunTime"), F.col("Budget")))
     save_table(gated, "silver", scratch_path(spark, "draft_silver"), "append", database)
     return spark.table(f"`{database}`.`silver`")

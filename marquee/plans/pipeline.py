@@ -127,11 +127,18 @@ def silver_rows(bronze: DataFrame) -> DataFrame:
 
 
 def append_new_to_silver(lake: MovieLake) -> None:
-    """First half of the silver load: append new bronze rows not yet in silver."""
+    """First half of the silver load: append new bronze rows not yet in silver.
+
+    A silver row keeps its bronze row's ingest date, so only the silver
+    partitions of dates that still have new bronze rows (one value per load
+    batch) are read to find keys already loaded.
+    """
     rows = silver_rows(lake.bronze.read())
     if lake.silver.exists():
-        loaded_keys = lake.silver.read().select("surrogateKEY")
-        rows = rows.join(loaded_keys, "surrogateKEY", "left_anti")
+        pending = [r[0] for r in rows.select(PARTITION).distinct().collect()]
+        loaded_keys = (lake.silver.read().filter(F.col(PARTITION).isin(pending))
+                       .select(PARTITION, "surrogateKEY"))
+        rows = rows.join(loaded_keys, [PARTITION, "surrogateKEY"], "left_anti")
     lake.silver.append(rows.select(*SILVER_COLUMNS))
     lake.register(SILVER)
 

@@ -7,12 +7,12 @@ import os
 import pytest
 
 from compare import differences
-from marquee.plans import feed_reports, landing_jobs, load_jobs, record_reports
+from marquee.plans import feed_reports, landing_jobs, load_jobs, operator_jobs, record_reports
 from marquee.plans.sql import available, reference_sql
 from marquee.streaming import feed as streams
 
 JOBS = {}
-for module in (load_jobs, record_reports, feed_reports, landing_jobs, streams):
+for module in (load_jobs, record_reports, feed_reports, landing_jobs, streams, operator_jobs):
     for name in available():
         job = getattr(module, name, None)
         if callable(job) and job.__module__ == module.__name__:
@@ -40,3 +40,9 @@ def test_matches_reference_sql_on_odd_rows(spark, odd, name):
         pytest.skip("no odd-row tables")
     problems = differences(JOBS[name](spark, odd), reference_sql(name), odd)
     assert not problems, "\n".join(problems)
+
+
+@pytest.mark.parametrize("name", ["path_scan", "table_scan"])
+def test_scans_return_loaded_bronze(spark, small, name):
+    problems = differences(getattr(operator_jobs, name)(spark, small), reference_sql("raw_to_bronze"), small)
+    assert not problems, "\n".join(problems)
