@@ -77,7 +77,7 @@ def register_table(spark: SparkSession, name: str, path: str, partition_column:
     """
     ident = qualified(name, database)
     spark.sql(f"DROP TABLE IF EXISTS {ident}")
-    spark.catalog.createTable(f"{database}.{name}" if database else name, path=path, source="parquet")
+    spark.catalog.createTable(ident, path=path, source="parquet")
     if partition_column:
         spark.sql(f"ALTER TABLE {ident} RECOVER PARTITIONS")
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fixtures import edge_docs
 from marquee.operators.merge import AmbiguousSourceError, update_matched
+from marquee.operators.storage import register_table
 from marquee.plans.load_jobs import status_source
 from marquee.plans.pipeline import (
     MovieLake,
@@ -151,3 +152,13 @@ def test_duplicate_audit_leaves_load_status(spark):
     audited = audit_bronze_duplicates(lake)
     assert {r.status for r in audited.collect()} == {"new"}
     publish_dimension_tables(lake)
+
+
+def test_unusual_catalog_names(spark):
+    # Spark catalog names allow letters, digits and '_'; a leading digit and a
+    # reserved word both need quoting in SQL.
+    lake = MovieLake(spark, scratch_path(spark, "test"), f"2026_{uuid.uuid4().hex[:6]}")
+    load_raw_to_bronze(lake, document_records(edge_docs(spark)), T1)
+    register_table(spark, "select", lake.bronze.current_path(), "p_ingestdate", lake.database)
+    register_table(spark, "select", lake.bronze.current_path(), "p_ingestdate", lake.database)
+    assert spark.table(f"`{lake.database}`.`select`").count() == 8
