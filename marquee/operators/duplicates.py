@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.record import DUP_DUPLICATED, DUP_UNIQUE
+from marquee.session import scratch_path
 
 DEFAULT_MAX_HOT = 1000
 
@@ -32,9 +33,16 @@ def group_counts(df: DataFrame, key: str | Column, count_name: str = "copies") -
 
 
 def hot_keys(counts: DataFrame, count_name: str, max_hot: int = DEFAULT_MAX_HOT) -> DataFrame:
-    """The (at most ``max_hot``) keys with the most rows, among keys with two or more rows."""
-    return (counts.filter(F.col(count_name) >= 2)
-            .orderBy(F.col(count_name).desc()).limit(max_hot).select("__key"))
+    """The (at most ``max_hot``) keys with the most rows, among keys with two or more rows.
+
+    The small result is written once to the shared folder, so the joins that
+    broadcast it do not each recompute the counts.
+    """
+    top = (counts.filter(F.col(count_name) >= 2)
+           .orderBy(F.col(count_name).desc()).limit(max_hot).select("__key"))
+    path = scratch_path(counts.sparkSession, "hot_keys")
+    top.write.mode("overwrite").parquet(path)
+    return counts.sparkSession.read.parquet(path)
 
 
 def join_per_key(rows: DataFrame, key: str, table: DataFrame, counts: DataFrame | None = None,
