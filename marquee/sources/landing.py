@@ -5,17 +5,13 @@ the text is parsed into Spark's VARIANT type, which keeps each value's JSON
 type, so the record schema's type rules can be applied field by field (text
 in a number field, a quoted Id, a fractional runtime all become NULL alone).
 
-Whether a file is one complete JSON document, or a complete value followed by
-more text, is something neither Spark's JSON reader nor ``parse_json``
-reports (both stop after the first value), so a small Arrow-batched helper
-finds where the first value ends.
+Spark's JSON readers stop after the first value of a text, so whether more
+text follows it is found by parsing the text wrapped in an array with a
+sentinel element (see :func:`file_state`).
 """
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -28,8 +24,6 @@ from pyspark.sql.types import (
 
 from marquee.functions.record import RECORD_FIELDS, RECORD_TYPE
 
-BOM = "﻿"
-JSON_WHITESPACE = " \t\n\r"
 
 # File states; every state but "ok" and "trailing_content" makes a file unreadable.
 OK = "ok"
@@ -45,40 +39,29 @@ ISO_ZONED = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2}
 SPACE_UTC = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 
-def _reject_constant(name: str):
-    raise ValueError(f"not JSON: {name}")
-
-
-def classify_text(text: str | None) -> str:
-    """State of one file's text: ok, empty, malformed, not_object or trailing_content."""
-    if text is None:
-        return EMPTY
-    if text.startswith(BOM):
-        text = text[1:]
-    if text.strip(JSON_WHITESPACE) == "" or text.isspace():
-        return EMPTY
-    decoder = json.JSONDecoder(parse_constant=_reject_constant)
-    start = len(text) - len(text.lstrip(JSON_WHITESPACE))
-    try:
-        value, end = decoder.raw_decode(text, start)
-    except (ValueError, RecursionError):
-        return MALFORMED
-    if not isinstance(value, dict):
-        return NOT_OBJECT
-    if text[end:].strip(JSON_WHITESPACE):
-        return TRAILING
-    return OK
-
+def file_state(body: Column) -> Column:
+    """State of one file's text: ok, empty, malformed, not_object or trailing_content.
 
-@F.pandas_udf(StringType())
-def file_state(texts: pd.Series) -> pd.Series:
-    """Vectorised :func:`classify_text` over Arrow batches."""
-    return texts.map(classify_text)
+    ``try_parse_json`` reads the first JSON value and ignores what follows it.
+    To see whether anything follows, the text is also wrapped in an array with
+    a sentinel element after it (a line break, a comma and 0): that is a valid
+    two-element array exactly when the text is one complete value with nothing
+    after it.
+    """
+    text = without_bom(body)
+    first = F.try_parse_json(text)
+    wrapped = F.json_array_length(F.concat(F.lit("["), text, F.lit("\n,0]")))
+    single = F.coalesce(wrapped == 2, F.lit(False))
+    return (F.when(text.isNull() | text.rlike(r"(?U)^\s*$"), F.lit(EMPTY))
+            .when(first.isNull(), F.lit(MALFORMED))
+            .when(~F.schema_of_variant(first).startswith("OBJECT"), F.lit(NOT_OBJECT))
+            .when(~single, F.lit(TRAILING))
+            .otherwise(F.lit(OK)))
 
 
 def without_bom(text: Column) -> Column:
     """The text with one leading byte-order mark removed."""
-    return F.regexp_replace(text, "^﻿", "")
+    return F.regexp_replace(text, "^\ufeff", "")
 
 
 def classified(landing: DataFrame) -> DataFrame:

@@ -12,7 +12,9 @@ import pytest
 
 from marquee.functions.record import RECORD_FIELDS, RECORD_TYPE
 from marquee.plans import landing_jobs
-from marquee.sources.landing import classify_text
+from pyspark.sql import functions as F
+
+from marquee.sources.landing import file_state
 
 ISO = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$")
 SPACE = re.compile(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$")
@@ -23,6 +25,21 @@ def _no_constants(name):
     raise ValueError(name)
 
 
+def classify_text(text):
+    """Plain-Python reading of a file's state, the reference for the Spark expression."""
+    text = text[1:] if text.startswith("\ufeff") else text
+    if text.strip(" \t\n\r") == "" or text.isspace():
+        return "empty"
+    start = len(text) - len(text.lstrip(" \t\n\r"))
+    try:
+        value, end = json.JSONDecoder(parse_constant=_no_constants).raw_decode(text, start)
+    except (ValueError, RecursionError):
+        return "malformed"
+    if not isinstance(value, dict):
+        return "not_object"
+    return "trailing_content" if text[end:].strip(" \t\n\r") else "ok"
+
+
 def first_object(body):
     text = body[1:] if body.startswith("﻿") else body
     stripped = text.lstrip(" \t\n\r")
@@ -116,15 +133,23 @@ def test_fixed_schema_scan_matches_python_reading(spark, data_root, scale):
     assert left == right
 
 
-@pytest.mark.parametrize("text,state", [
-    ("", "empty"), ("  \n\t", "empty"), ("﻿", "empty"),
+# Made-up file texts for the test: empty, truncated, non-object, two
+# documents back to back, stray text after a document.
+STATE_CASES = [
+    ("", "empty"), ("  \n\t", "empty"), ("\ufeff", "empty"),
     ('{"movie": [}', "malformed"), ('{"movie": [1, 2', "malformed"), ("nope", "malformed"),
     ("[1, 2]", "not_object"), ('"text"', "not_object"),
     ('{"movie": []} {"movie": []}', "trailing_content"), ('{"a": 1}\n\n{"b": 2}', "trailing_content"),
-    ('﻿{"movie": null}', "ok"), ('  {"movie": [{"Id": "7"}]}  \n', "ok"),
-])
-def test_file_states(text, state):
-    assert classify_text(text) == state
+    ('{"a": 1} ]', "trailing_content"), ('{"a": 1},', "trailing_content"), ('{"a": 1}, {"b": 2}', "trailing_content"),
+    ('\ufeff{"movie": null}', "ok"), ('  {"movie": [{"Id": "7"}]}  \n', "ok"),
+]
+
+
+def test_file_states(spark):
+    df = spark.createDataFrame([(t,) for t, _ in STATE_CASES], "body string")
+    got = [r.state for r in df.select(file_state(F.col("body")).alias("state")).collect()]
+    assert got == [state for _, state in STATE_CASES]
+    assert [classify_text(t) for t, _ in STATE_CASES] == [state for _, state in STATE_CASES]
 
 
 def test_corrupt_files_listed_with_reason(spark, data_root):
