@@ -18,7 +18,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-# The 19 record fields in schema order.  The order is part of the contract:
+# The 19 record fields in schema order.  The order matters:
 # it is the sort order of a whole record, which decides the surrogate keys.
 RECORD_FIELDS = [
     "BackdropUrl", "Budget", "CreatedBy", "CreatedDate", "Id", "ImdbUrl",
