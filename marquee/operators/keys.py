@@ -14,7 +14,7 @@ On top of that fixed order, all in Spark SQL:
 
 * dense numbering adds each partition's offset, a running sum over one row
   per partition, to the position;
-* the previous row's values and running maxima come from window functions
+* the previous or next row's values and running maxima come from window functions
   partitioned by ``__part`` (each partition is one bounded range of the
   order), and the values that cross a partition boundary come from a summary
   table with one row per partition.
@@ -93,6 +93,25 @@ class GlobalOrder:
                 F.when(F.col(POS) == 0, F.col("__carry").getField(c)).otherwise(F.lag(c).over(inside)))
         return joined.drop("__carry")
 
+    def with_next(self, df: DataFrame, cols: Sequence[str], prefix: str = "next_") -> DataFrame:
+        """Add the given columns of the row after each row in the global order (NULL for the last).
+
+        ``df`` keeps the ``__part`` and ``__pos`` tags of :attr:`rows`.
+        """
+        cols = list(cols)
+        inside = Window.partitionBy(PART).orderBy(POS)
+        ends = df.groupBy(PART).agg(F.min_by(F.struct(*cols), F.col(POS)).alias("__first"),
+                                    F.max(POS).alias("__last_pos"))
+        # The first row of the next non-empty partition, for each partition's last row.
+        boundary = ends.select(PART, "__last_pos", F.lead("__first").over(_by_part()).alias("__carry"))
+        joined = df.join(F.broadcast(boundary), PART)
+        for c in cols:
+            joined = joined.withColumn(
+                f"{prefix}{c}",
+                F.when(F.col(POS) == F.col("__last_pos"), F.col("__carry").getField(c))
+                .otherwise(F.lead(c).over(inside)))
+        return joined.drop("__carry", "__last_pos")
+
     def with_running_max(self, df: DataFrame, group: str | None, value: str, out: str,
                          inclusive: bool = True) -> DataFrame:
         """Add the running maximum of ``value`` within ``group`` along the global order.

@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.record import RECORD_FIELDS, record_struct
-from marquee.operators.keys import PART, POS, GlobalOrder, dense_keys
+from marquee.operators.keys import GlobalOrder, dense_keys
 from marquee.operators.merge import latest_per_key
 from marquee.operators.storage import VersionedTable
 from marquee.plans.record_reports import current_versions, records_of
-from marquee.session import scratch_path, use_utc
+from marquee.session import materialize, scratch_path, use_utc
 from marquee.sources.tables import distinct_messages, read_table
 
 MIN_LONG = -(1 << 63)
@@ -147,7 +147,8 @@ def edit_session_rows(feed: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -
     gap = F.lit(gap_minutes * 60 * 1000000)
     starts = (F.col("prev_Id").isNull() | (F.col("prev_Id") != F.col("Id"))
               | ((F.col("u") - F.col("prev_u")) > gap))
-    marked = linked.withColumn("start_g", F.when(starts, F.col("g")).otherwise(F.lit(MIN_LONG)))
+    marked = materialize(
+        linked.withColumn("start_g", F.when(starts, F.col("g")).otherwise(F.lit(MIN_LONG))), "session_starts")
     sessions = order.with_running_max(marked, None, "start_g", "session")
     return sessions.groupBy("Id", "session").agg(
         _micros_to_ts(F.min("u")).alias("session_start"),
@@ -243,25 +244,33 @@ def history_rows(records: DataFrame) -> DataFrame:
     rows = records.filter(F.col("movie.Id").isNotNull())
     versions = rows.groupBy(F.col("movie.Id").alias("Id"), F.col("movie").alias("rec")).agg(
         F.min(F.struct("landed_at", "doc_id", "pos")).alias("first"))
-    order = GlobalOrder(versions, [F.col("Id").asc(), F.col("first").asc()])
+    versions = materialize(versions, "versions")
+    # Order and scan only the narrow (Id, first landing) columns; a version's
+    # first landing (doc_id, pos) is unique, so the record joins back on it
+    # without skew.
+    narrow = versions.select("Id", F.col("first.landed_at").alias("from"),
+                             F.col("first.doc_id").alias("doc_id"), F.col("first.pos").alias("pos"))
+    order = GlobalOrder(narrow, [F.col("Id").asc(), F.col("from").asc(), F.col("doc_id").asc(), F.col("pos").asc()])
     numbered = order.numbered("g")
     linked = order.with_previous(numbered, ["Id"])
-    marked = linked.withColumn(
+    marked = materialize(linked.withColumn(
         "start_g", F.when(F.col("prev_Id").isNull() | (F.col("prev_Id") != F.col("Id")), F.col("g"))
-        .otherwise(F.lit(MIN_LONG)))
-    firsts = order.with_running_max(marked, None, "start_g", "first_g").drop(PART, POS)
-    following = firsts.select((F.col("g") - 1).alias("g"), F.col("Id").alias("next_Id"),
-                              F.col("first.landed_at").alias("next_from"))
-    joined = firsts.join(following, "g", "left")
+        .otherwise(F.lit(MIN_LONG))), "version_starts")
+    firsts = materialize(order.with_running_max(marked, None, "start_g", "first_g"), "version_numbers")
+    spans = order.with_next(firsts, ["Id", "from"])
     same = F.coalesce(F.col("next_Id") == F.col("Id"), F.lit(False))
-    return joined.select(
-        "Id",
+    spans = spans.select(
+        "doc_id", "pos",
         (F.col("g") - F.col("first_g") + 1).cast("int").alias("version"),
-        *[F.col("rec").getField(n).alias(n) for n in RECORD_FIELDS if n != "Id"],
-        F.col("first.landed_at").alias("valid_from"),
+        F.col("from").alias("valid_from"),
         F.when(same, F.col("next_from")).alias("valid_to"),
-        (~same).alias("is_current"),
-    )
+        (~same).alias("is_current"))
+    wide = versions.select(F.col("first.doc_id").alias("doc_id"), F.col("first.pos").alias("pos"), "Id", "rec")
+    joined = wide.join(spans, ["doc_id", "pos"])
+    return joined.select(
+        "Id", "version",
+        *[F.col("rec").getField(n).alias(n) for n in RECORD_FIELDS if n != "Id"],
+        "valid_from", "valid_to", "is_current")
 
 
 def movie_history_scd2(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -47,3 +47,15 @@ def use_utc(spark: SparkSession) -> None:
     Spark resolves time zones when a plan is analysed, so jobs call this first.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` as Parquet to a fresh folder under the shared root and read it back.
+
+    Cuts the lineage where a result is used several times by later steps, so
+    Spark does not recompute it for each use.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

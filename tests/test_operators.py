@@ -60,7 +60,7 @@ def test_running_max_and_previous_match_pandas(spark):
         df = skewed_rows(spark).filter(F.col("k").isNotNull())
         order = GlobalOrder(df, [F.col("k").asc(), F.col("row_id").asc()])
         numbered = order.numbered("g")
-        linked = order.with_previous(numbered, ["k", "v"])
+        linked = order.with_next(order.with_previous(numbered, ["k", "v"]), ["k", "v"])
         out = order.with_running_max(linked, "k", "v", "before", inclusive=False)
         out = order.with_running_max(out, "k", "v", "upto", inclusive=True)
         out = order.with_running_max(out, None, "g", "gmax", inclusive=True)
@@ -69,10 +69,12 @@ def test_running_max_and_previous_match_pandas(spark):
         ref["g"] = range(1, len(ref) + 1)
         ref["prev_k"] = ref["k"].shift(1)
         ref["prev_v"] = ref["v"].shift(1)
+        ref["next_k"] = ref["k"].shift(-1)
+        ref["next_v"] = ref["v"].shift(-1)
         ref["upto"] = ref.groupby("k")["v"].cummax()
         ref["before"] = ref.groupby("k")["upto"].shift(1)
         assert got["row_id"].tolist() == ref["row_id"].tolist()
-        for c in ["prev_k", "prev_v", "before", "upto"]:
+        for c in ["prev_k", "prev_v", "next_k", "next_v", "before", "upto"]:
             left = pd.to_numeric(got[c]).tolist()
             right = pd.to_numeric(ref[c]).tolist()
             assert [None if pd.isna(x) else int(x) for x in left] == [None if pd.isna(x) else int(x) for x in right], c
