@@ -1,14 +1,15 @@
 """Connected components of a large undirected graph with DataFrames.
 
-Labels start as the node ids.  Each round every node takes the smallest label
-among itself and its neighbours, then jumps to its label's label (pointer
-jumping), which shortens long chains quickly; the rounds stop when no label
-changes.  The result labels each node with the smallest node id of its
-component.  Each round's labels are written to the shared checkpoint folder,
-which cuts the lineage and survives executor loss.
-
-Joins on node ids go through :func:`join_per_key`, so a node with a huge
-number of edges (the centre of a star) does not land in one task.
+The edges are contracted by alternating two steps until nothing changes.  In
+the large-star step every node links its larger neighbours to the smallest node
+it knows; in the small-star step it links its smaller neighbours and itself to
+that node.  Each component ends as a star around its smallest node.  The number
+of rounds grows with the logarithm of the longest chain, so there is no limit
+on the depth of links.  Each round's edges are written to the shared checkpoint
+folder, which cuts the lineage and survives executor loss.
+
+A node with a huge number of edges is the key of a join with one row per node,
+so Spark's adaptive execution can split it over several tasks.
 """
 
 from __future__ import annotations
@@ -16,10 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.duplicates import group_counts, join_per_key
-from marquee.session import scratch_path
-
-MAX_ROUNDS = 64
+from marquee.operators.duplicates import join_per_key
+from marquee.session import materialize
 
 
 def star_edges(members: DataFrame, group: str, node: str) -> DataFrame:
@@ -31,32 +30,35 @@ def star_edges(members: DataFrame, group: str, node: str) -> DataFrame:
             .select(F.col(node).alias("src"), F.col("__centre").alias("dst")))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(node, label) for every node on an edge; label = smallest node id of its component."""
-    spark = edges.sparkSession
-    both = (edges.select("src", "dst")
-            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .filter(F.col("src") != F.col("dst")).distinct())
-    folder = scratch_path(spark, "components")
-    both.write.mode("overwrite").parquet(f"{folder}/edges")
-    both = spark.read.parquet(f"{folder}/edges")
-    degree = group_counts(both, "src", "__rows")
-    labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node"))
-    for round_no in range(max_rounds):
-        table = labels.select(F.col("node").alias("__key"), F.col("label").alias("__nlabel"))
-        offered = join_per_key(both, "src", table, degree).select(
-            F.col("dst").alias("node"), F.col("__nlabel").alias("label"))
-        merged = offered.unionByName(labels).groupBy("node").agg(F.min("label").alias("label"))
-        # Many nodes can share one label (a large component): split hot labels too.
-        via = merged.select(F.col("node").alias("__key"), F.col("label").alias("__far"))
-        jumped = join_per_key(merged, "label", via).select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("__far"), F.col("label"))).alias("label"))
-        path = f"{folder}/round={round_no}"
-        jumped.write.mode("overwrite").parquet(path)
-        updated = spark.read.parquet(path)
-        changed = (updated.alias("u").join(labels.alias("l"), "node")
-                   .filter(F.col("u.label") != F.col("l.label")).limit(1).count())
-        labels = updated
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    least = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("least"))
+    return (both.filter(F.col("dst") > F.col("src")).join(least, "src")
+            .select(F.col("dst").alias("src"), F.col("least").alias("dst")).distinct())
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """``edges`` point from the larger node to the smaller one."""
+    least = edges.groupBy("src").agg(F.min("dst").alias("least"))
+    moved = (edges.join(least, "src").filter(F.col("dst") > F.col("least"))
+             .select(F.col("dst").alias("src"), F.col("least").alias("dst")))
+    return moved.unionByName(least.select("src", F.col("least").alias("dst"))).distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, label) for every node on an edge; label = smallest node id of its component.
+
+    ``edges`` has the columns ``src`` and ``dst``.  Edges with a NULL end are ignored.
+    """
+    nodes = edges.filter(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct()
+    current, state = materialize(nodes, "components"), None
+    while True:
+        now = current.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+        if now == state or now[0] == 0:
+            break
+        state = now
+        current = materialize(_small_star(_large_star(current)), "components")
+    centres = current.select(F.col("dst").alias("node")).distinct()
+    return (current.select(F.col("src").alias("node"), F.col("dst").alias("label"))
+            .unionByName(centres.select("node", F.col("node").alias("label"))))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -12,10 +11,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared folder for checkpoints and intermediate tables.
 
     The folder comes from the session: either a checkpoint directory already
-    set on the SparkContext or the ``spark.checkpoint.dir`` setting.  On a
-    cluster it must name storage every executor can reach, so no default is
-    invented there; only a local-mode session without one gets a temporary
-    folder.
+    set on the SparkContext or the ``spark.checkpoint.dir`` setting.  It must name
+    storage that every executor can reach, so no default is invented here.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -23,14 +20,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "No checkpoint folder: set spark.checkpoint.dir to a shared location "
-                "(for example an object-store or HDFS path) before running these jobs."
-            )
-        # A local session runs in one process on one machine, so a fresh
-        # temporary folder is as shared as any; clusters must configure one.
-        configured = tempfile.mkdtemp(prefix="marquee-")
+        raise RuntimeError(
+            "No checkpoint folder: set spark.checkpoint.dir to a shared location "
+            "(for example an object-store or HDFS path) before running these jobs."
+        )
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
