@@ -129,11 +129,12 @@ class GlobalOrder:
         tails = (data.join(F.broadcast(ends.select(PART, F.col("__last").alias(key))), [PART, key])
                  .groupBy(PART).agg(F.max(value).alias("__tail")))
         summary = ends.join(tails, PART, "left")
-        # Rows are sorted by group, so every earlier partition ending in this
-        # partition's first group ends in one unbroken run of that group.
-        earlier = summary.select(F.col(PART).alias("__q"), F.col("__last").alias("__k"), "__tail")
-        carries = (ends.join(earlier, (earlier["__k"] == ends["__first"]) & (earlier["__q"] < ends[PART]))
-                   .groupBy(PART, "__first").agg(F.max("__tail").alias("__carry")))
+        # Rows are sorted by group, so the partitions that end in one group follow
+        # each other, and the group goes on in a partition only if the one before ends in it.
+        run = Window.partitionBy("__last").orderBy(PART).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        runs = summary.withColumn("__run", F.max("__tail").over(run))
+        carries = runs.select(PART, "__first", F.when(
+            F.lag("__last").over(_by_part()) == F.col("__first"), F.lag("__run").over(_by_part())).alias("__carry"))
         joined = data.join(F.broadcast(carries), PART, "left")
         local = F.max(value).over(inside)
         carried = F.when(F.col(key) == F.col("__first"), F.col("__carry"))

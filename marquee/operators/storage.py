@@ -71,11 +71,14 @@ def register_table(spark: SparkSession, name: str, path: str, partition_column:
                    database: str | None = None) -> None:
     """Bind a name to a stored location, replacing any earlier binding.
 
-    Dropping an external table removes only the name; data files stay.  For a
-    partitioned table the partitions are recovered so that reads by name see
+    Dropping an external table removes only the name; data files stay.  A name
+    whose table owns its files is refused, since dropping it would delete them.
+    For a partitioned table the partitions are recovered so that reads by name see
     every partition.
     """
     ident = qualified(name, database)
+    if spark.catalog.tableExists(ident) and spark.catalog.getTable(ident).tableType == "MANAGED":
+        raise ValueError(f"{ident} owns its data files: move or drop that table before reusing its name")
     spark.sql(f"DROP TABLE IF EXISTS {ident}")
     spark.catalog.createTable(ident, path=path, source="parquet")
     if partition_column:

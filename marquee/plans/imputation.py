@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -69,13 +69,16 @@ def runtime_training(records: DataFrame) -> DataFrame:
 
 
 def fit_runtime_model(training: DataFrame, seed: int = 11) -> PipelineModel:
+    features = numeric_features(training)
+    # The trees need a bin for each language, and one for those that only the targets have.
+    languages = features.select("f_language").distinct().count() + 1
     stages = [
         StringIndexer(inputCol="f_language", outputCol="f_language_ix", handleInvalid="keep"),
         VectorAssembler(inputCols=NUMERIC, outputCol="features"),
         GBTRegressor(featuresCol="features", labelCol="label", lossType="absolute", maxIter=40, maxDepth=5,
-                     seed=seed),
+                     maxBins=max(32, languages), seed=seed),
     ]
-    return Pipeline(stages=stages).fit(numeric_features(training))
+    return Pipeline(stages=stages).fit(features)
 
 
 def _clip_runtime(c: Column) -> Column:
@@ -183,7 +186,10 @@ def id_genres(labelled: DataFrame) -> DataFrame:
 
 def predict_genres(model: GenreModel, labelled: DataFrame, targets: DataFrame, top: int) -> DataFrame:
     """(doc_id, pos, genre_id, score) rows: the id's known genres, else the model's top genres."""
-    scored = model.pipeline.transform(targets.withColumn("tokens", _tokens()).withColumn("genre", F.lit("")))
+    scored = targets.withColumn("tokens", _tokens())
+    for stage in model.pipeline.stages:
+        if not isinstance(stage, StringIndexerModel):  # that one numbers the known labels
+            scored = stage.transform(scored)
     probs = vector_to_array("probability")
     ids = F.array(*[F.lit(g).cast("long") for g in model.genre_ids])
     ranked = F.slice(F.sort_array(F.transform(

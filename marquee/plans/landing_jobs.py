@@ -12,7 +12,7 @@ from marquee.operators.storage import VersionedTable
 from marquee.plans.pipeline import DEFAULT_INGEST_TIME, BRONZE, MovieLake, flatten_bronze, load_raw_to_bronze
 from marquee.session import scratch_path, use_utc
 from marquee.sources import landing
-from marquee.sources.tables import read_table
+from marquee.sources.tables import read_table, read_text_files
 
 
 def landing_of(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -41,9 +41,9 @@ def json_scan_inferred(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def corrupt_file_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Uploads that are not one JSON object, with the reason, kept in their own table."""
+    """Uploads that are not exactly one JSON object, with the reason, kept in their own table."""
     table = VersionedTable(spark, scratch_path(spark, "quarantined_files"))
-    table.replace(landing.unreadable_files(landing_of(spark, sf_dir)))
+    table.replace(landing.faulty_files(landing_of(spark, sf_dir)))
     return table.read()
 
 
@@ -65,6 +65,17 @@ def load_uploads_to_bronze(lake: MovieLake, uploads: DataFrame,
     return load_raw_to_bronze(lake, records, ingest_time)
 
 
+def load_folder_to_bronze(lake: MovieLake, folder: str, ingest_time: datetime = DEFAULT_INGEST_TIME) -> DataFrame:
+    """Load every JSON file below ``folder`` into bronze; unreadable files go to quarantine by path.
+
+    The files stay as they are.  Spark skips files without any content and names
+    that start with ``_`` or ``.``.
+    """
+    use_utc(lake.spark)
+    lake.spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return load_uploads_to_bronze(lake, read_text_files(lake.spark, folder), ingest_time)
+
+
 def raw_json_to_bronze(spark: SparkSession, sf_dir: str, ingest_time: datetime = DEFAULT_INGEST_TIME) -> DataFrame:
     """Parse uploads with the fixed schema, quarantine unreadable files, and load records into bronze."""
     uploads = landing_of(spark, sf_dir)
@@ -75,4 +86,4 @@ def raw_json_to_bronze(spark: SparkSession, sf_dir: str, ingest_time: datetime =
 
 
 __all__ = ["file_inventory", "json_scan_schema", "json_scan_inferred", "corrupt_file_quarantine",
-           "json_bad_values", "schema_drift_report", "raw_json_to_bronze", "load_uploads_to_bronze"]
+           "json_bad_values", "schema_drift_report", "raw_json_to_bronze", "load_uploads_to_bronze", "load_folder_to_bronze"]

@@ -108,8 +108,25 @@ def to_bronze_rows(records: DataFrame, ingest_time: datetime, start_key: int) ->
     )
 
 
+def _digest(records: DataFrame) -> tuple:
+    """Number and summed hash of whole records, to tell whether two sets hold the same ones."""
+    return tuple(records.agg(F.count(F.lit(1)), F.sum(F.xxhash64("movie").cast("decimal(38,0)"))).first())
+
+
 def load_raw_to_bronze(lake: MovieLake, records: DataFrame, ingest_time: datetime = DEFAULT_INGEST_TIME) -> DataFrame:
-    """Append one batch of records to bronze with keys after the highest existing key."""
+    """Append one batch of records to bronze with keys after the highest existing key.
+
+    The ingest time identifies the batch.  A batch that bronze already holds is not
+    loaded again, and what an interrupted load left of it is replaced.
+    """
+    if lake.bronze.exists():
+        of_batch = F.col("ingesttime").eqNullSafe(F.lit(ingest_time).cast("timestamp"))
+        held = _digest(lake.bronze.read().filter((F.col(PARTITION) == ingest_date(ingest_time)) & of_batch))
+        if held[0]:
+            if held == _digest(records):
+                lake.register(BRONZE)
+                return lake.bronze.read()
+            lake.bronze.replace(lake.bronze.read().filter(~of_batch))
     start = max_key(lake.bronze.read()) if lake.bronze.exists() else 0
     batch = to_bronze_rows(records, ingest_time, start)
     lake.bronze.append(batch)

@@ -30,7 +30,8 @@ from marquee.operators.dimensions import language_lookup as build_language_looku
 from marquee.operators.dimensions import movie_genre_junction as build_junction
 from marquee.operators.duplicates import group_counts, with_group_count
 from marquee.operators.merge import latest_per_key
-from marquee.session import use_utc
+from marquee.operators.storage import VersionedTable
+from marquee.session import scratch_path, use_utc
 from marquee.sources.tables import document_records, read_table
 
 
@@ -309,19 +310,26 @@ def title_text_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 # --- genres and languages ---------------------------------------------------------
 
+def _stored(lookup: DataFrame) -> DataFrame:
+    """Write a lookup as one unpartitioned table, replacing an earlier one, and read it back."""
+    table = VersionedTable(lookup.sparkSession, scratch_path(lookup.sparkSession, "lookup"))
+    table.replace(lookup)
+    return table.read()
+
+
 def genre_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Distinct (genre id, name) pairs with a non-empty name, from all records."""
-    return build_genre_lookup(records_of(spark, sf_dir, ("genres",)))
+    return _stored(build_genre_lookup(records_of(spark, sf_dir, ("genres",))))
 
 
 def movie_genre_junction(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One numbered row per record and genre element, in movie id then genre id order."""
-    return build_junction(records_of(spark, sf_dir, ("Id", "genres")))
+    return _stored(build_junction(records_of(spark, sf_dir, ("Id", "genres"))))
 
 
 def language_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every distinct OriginalLanguage value, NULL included, numbered in ascending order."""
-    return build_language_lookup(records_of(spark, sf_dir, ("OriginalLanguage",)))
+    return _stored(build_language_lookup(records_of(spark, sf_dir, ("OriginalLanguage",))))
 
 
 def genre_name_conflict_rows(lookup: DataFrame) -> DataFrame:

@@ -36,6 +36,8 @@ READABLE_STATES = (OK, TRAILING)
 # Text timestamps accepted by the record schema: ISO-8601 with Z or an offset,
 # and 'YYYY-MM-DD HH:MM:SS' taken as UTC.
 ISO_ZONED = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
+# Whole seconds of the years 1 to 9999; other numbers are no timestamp.
+EPOCH_SECONDS = (-62_135_596_800, 253_402_300_799)
 SPACE_UTC = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 
@@ -43,15 +45,16 @@ def file_state(body: Column) -> Column:
     """State of one file's text: ok, empty, malformed, not_object or trailing_content.
 
     ``try_parse_json`` reads the first JSON value and ignores what follows it.
-    To see whether anything follows, the text is also wrapped in an array with
-    a sentinel element after it (a line break, a comma and 0): that is a valid
-    two-element array exactly when the text is one complete value with nothing
-    after it.
+    To see whether anything follows, the text is also wrapped with a sentinel
+    after it, as an element of an array and as a member of an object.  Both have
+    exactly two entries only if the text is one complete value: what closes the
+    array early leaves the object broken, and the other way round.
     """
     text = without_bom(body)
     first = F.try_parse_json(text)
     wrapped = F.json_array_length(F.concat(F.lit("["), text, F.lit("\n,0]")))
-    single = F.coalesce(wrapped == 2, F.lit(False))
+    member = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit('\n,"s":0}')))
+    single = F.coalesce((wrapped == 2) & (member == F.array(F.lit("v"), F.lit("s"))), F.lit(False))
     return (F.when(text.isNull() | text.rlike(r"(?U)^\s*$"), F.lit(EMPTY))
             .when(first.isNull(), F.lit(MALFORMED))
             .when(~F.schema_of_variant(first).startswith("OBJECT"), F.lit(NOT_OBJECT))
@@ -70,10 +73,15 @@ def classified(landing: DataFrame) -> DataFrame:
         "doc", F.when(F.col("state").isin(*READABLE_STATES), F.try_parse_json(without_bom(F.col("body")))))
 
 
-def unreadable_files(landing: DataFrame) -> DataFrame:
-    """Files that are not one JSON object, with the reason."""
+def faulty_files(landing: DataFrame) -> DataFrame:
+    """Files that are not exactly one JSON object, with the reason."""
     states = landing.select("file_name", "landed_at", file_state(F.col("body")).alias("reason"))
-    return states.filter(~F.col("reason").isin(*READABLE_STATES))
+    return states.filter(F.col("reason") != OK)
+
+
+def unreadable_files(landing: DataFrame) -> DataFrame:
+    """Faulty files without a first object to load."""
+    return faulty_files(landing).filter(~F.col("reason").isin(*READABLE_STATES))
 
 
 # --- typed field extraction ------------------------------------------------------------
@@ -100,7 +108,8 @@ def _fit_value(v: Column, data_type) -> tuple[Column, Column]:
         from_text = (F.when(text.rlike(ISO_ZONED), text.try_cast("timestamp"))
                      .when(text.rlike(SPACE_UTC),
                            F.concat(F.regexp_replace(text, " ", "T"), F.lit("Z")).try_cast("timestamp")))
-        from_int = F.timestamp_seconds(F.try_variant_get(v, "$", "bigint"))
+        seconds = F.try_variant_get(v, "$", "bigint")
+        from_int = F.timestamp_seconds(F.when(seconds.between(*EPOCH_SECONDS), seconds))
         value = (F.when(kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), from_int)
                  .when(kind == "STRING", from_text))
         fits = value.isNotNull()

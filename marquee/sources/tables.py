@@ -76,6 +76,13 @@ def read_json_documents(spark: SparkSession, path: str, schema=None, mode: str =
     return reader.schema(schema).json(path)
 
 
+def read_text_files(spark: SparkSession, path: str) -> DataFrame:
+    """Every file below a folder as one row: file_name (its path), landed_at (its time) and body (its text)."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return files.select(F.col("path").alias("file_name"), F.col("modificationTime").alias("landed_at"),
+                        F.col("content").cast("string").alias("body"))
+
+
 def list_files(spark: SparkSession, path: str, pattern: str | None = None) -> DataFrame:
     """Files under a folder with their path, name, size and modification time (content is not read)."""
     reader = spark.read.format("binaryFile")

@@ -5,19 +5,20 @@ checkpoint folder, and runs with ``availableNow`` so that it processes what
 has landed and stops; run again, it continues where it stopped.  Writes are
 exactly once:
 
-* plain appends use Spark's file sink, whose commit log hides files of an
-  unfinished batch;
-* ``foreachBatch`` writers put each micro-batch under its batch id and
-  overwrite it, so a replayed batch replaces its own earlier attempt;
+* appends put each micro-batch under its batch id and overwrite it, so a
+  replayed batch replaces its own earlier attempt;
 * upserts write a new table version per batch (merging the same batch twice
   gives the same table).
 
-Redelivered feed messages share ``msg_id`` and ``published_at``, so duplicate
-removal keeps state only within a watermark on ``published_at``.
+Files can arrive in any order and any time after publishing, so no message is
+dropped as late.  Redelivered messages are found in a narrow table of the
+``msg_id`` values seen so far, partitioned by publishing day: a batch is compared
+with its own days only.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,16 +32,16 @@ from marquee.operators.storage import VersionedTable
 from marquee.session import scratch_path, use_utc
 from marquee.sources.tables import document_records, read_table
 
-# Copies of a message are published together; this bounds the dedup state.
-REDELIVERY_HORIZON = "1 hour"
-MAX_FILES_PER_TRIGGER = 16
+#: Tasks that share one partition value of a batch, so that a large day isn't one file.
+FILES_PER_PARTITION = 4
 
 
 @dataclass
 class StreamLocation:
-    """Where a streaming job keeps its output tables and its checkpoint."""
+    """Where a streaming job keeps its output tables and its checkpoint, and how much a batch takes."""
 
     root: str
+    max_files_per_batch: int = 10_000
 
     def table(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -50,13 +51,13 @@ class StreamLocation:
         return f"{self.root}/_checkpoint"
 
 
-def table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Stream the Parquet files of one landing table (``<folder>/<name>.parquet``)."""
+def table_stream(spark: SparkSession, folder: str, name: str, max_files: int) -> DataFrame:
+    """Stream the Parquet files of one landing table: the file ``<folder>/<name>.parquet`` or those in that folder."""
     schema = read_table(spark, folder, name).schema
     return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", MAX_FILES_PER_TRIGGER)
-            .option("pathGlobFilter", f"{name}.parquet")
-            .parquet(folder))
+            .option("maxFilesPerTrigger", max_files)
+            # As a pattern the path may name a single file, which a stream doesn't accept otherwise.
+            .parquet(f"{folder}/{{{name}.parquet}}"))
 
 
 def run_to_end(writer: DataStreamWriter, checkpoint: str) -> None:
@@ -65,16 +66,31 @@ def run_to_end(writer: DataStreamWriter, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def unique_messages(feed: DataFrame, *columns) -> DataFrame:
-    """Drop redelivered copies (same msg_id) with state bounded by the publish-time watermark.
+def unseen_messages(batch: DataFrame, batch_id: int, seen: str) -> DataFrame:
+    """The batch's messages that no other batch had, once each; their ids are added to the table ``seen``."""
+    spark = batch.sparkSession
+    day = F.date_from_unix_date(F.floor(F.unix_micros("published_at") / F.lit(86400 * 1000000)).cast("int"))
+    ids = batch.select("msg_id", day.alias("day")).distinct()
+    (ids.repartition("day").write.mode("overwrite").partitionBy("day").parquet(_batch_path(seen, batch_id)))
+    own = spark.read.parquet(_batch_path(seen, batch_id))
+    days = [r.day for r in own.select("day").distinct().collect()]  # one value per publishing day
+    earlier = spark.read.schema("msg_id long, batch long, day date").parquet(seen).filter(
+        (F.col("batch") != batch_id) & F.col("day").isin(days))
+    return batch.dropDuplicates(["msg_id"]).join(earlier.select("msg_id"), "msg_id", "left_anti")
 
-    Copies are identical, so a job that needs only some fields names them in
-    ``columns`` (expressions over the message) and only those are shuffled and
-    kept in state; ``msg_id`` and ``published_at`` are always kept.
-    """
-    if columns:
-        feed = feed.select("msg_id", "published_at", *columns)
-    return feed.withWatermark("published_at", REDELIVERY_HORIZON).dropDuplicatesWithinWatermark(["msg_id"])
+
+def append_batches(messages: DataFrame, location: StreamLocation, name: str,
+                   rows: Callable[[DataFrame], DataFrame], partition_column: str | None = None) -> None:
+    """Write ``rows`` of each micro-batch's unseen messages to the table ``name``."""
+    def store(batch: DataFrame, batch_id: int) -> None:
+        found = rows(unseen_messages(batch, batch_id, location.table("seen")))
+        if partition_column:
+            found = found.repartition(partition_column, F.pmod(F.xxhash64("msg_id"), F.lit(FILES_PER_PARTITION)))
+        writer = found.write.mode("overwrite")
+        (writer.partitionBy(partition_column) if partition_column else writer).parquet(
+            _batch_path(location.table(name), batch_id))
+
+    run_to_end(messages.writeStream.foreachBatch(store), location.checkpoint)
 
 
 def _record_fields() -> list:
@@ -102,10 +118,9 @@ def feed_bronze_rows(messages: DataFrame) -> DataFrame:
 
 def stream_feed_to_bronze(spark: SparkSession, folder: str, location: StreamLocation) -> DataFrame:
     """Append every distinct feed record to a bronze table partitioned by p_ingestdate."""
-    rows = feed_bronze_rows(unique_messages(table_stream(spark, folder, "movie_feed")))
-    writer = rows.writeStream.format("parquet").partitionBy("p_ingestdate").option("path", location.table("bronze"))
-    run_to_end(writer, location.checkpoint)
-    return spark.read.parquet(location.table("bronze"))
+    messages = table_stream(spark, folder, "movie_feed", location.max_files_per_batch)
+    append_batches(messages, location, "bronze", feed_bronze_rows, "p_ingestdate")
+    return _read_batches(spark, location.table("bronze"))
 
 
 def feed_to_bronze_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -118,10 +133,10 @@ def feed_to_bronze_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_unique_messages(spark: SparkSession, folder: str, location: StreamLocation) -> DataFrame:
     """Pass every distinct feed message through once, the record spread into its fields."""
-    messages = unique_messages(table_stream(spark, folder, "movie_feed"))
-    rows = messages.select("msg_id", "topic_partition", "published_at", "movie_id", *_record_fields())
-    run_to_end(rows.writeStream.format("parquet").option("path", location.table("messages")), location.checkpoint)
-    return spark.read.parquet(location.table("messages"))
+    messages = table_stream(spark, folder, "movie_feed", location.max_files_per_batch)
+    append_batches(messages, location, "messages", lambda unseen: unseen.select(
+        "msg_id", "topic_partition", "published_at", "movie_id", *_record_fields()))
+    return _read_batches(spark, location.table("messages"))
 
 
 def feed_redelivery_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -153,8 +168,9 @@ def stream_latest_versions(spark: SparkSession, folder: str, location: StreamLoc
         current = table.read() if table.exists() else None
         table.replace(merge_latest(current, batch))
 
-    messages = unique_messages(table_stream(spark, folder, "movie_feed"))
-    run_to_end(messages.writeStream.foreachBatch(upsert), location.checkpoint)
+    # A redelivered message is its own latest version again, so copies need no removal here.
+    messages = table_stream(spark, folder, "movie_feed", location.max_files_per_batch)
+    run_to_end(messages.select("msg_id", "record").writeStream.foreachBatch(upsert), location.checkpoint)
     return table.read().select(*LATEST_COLUMNS)
 
 
@@ -181,14 +197,15 @@ def stream_quality_split(spark: SparkSession, folder: str, location: StreamLocat
     silver, hold = location.table("silver"), location.table("hold")
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        rows = routed_rows(batch).persist()
+        rows = routed_rows(unseen_messages(batch, batch_id, location.table("seen"))).persist()
         rows.filter(F.col("split") != "unclassified").write.mode("overwrite").parquet(_batch_path(silver, batch_id))
         rows.filter(F.col("split") == "unclassified").write.mode("overwrite").parquet(_batch_path(hold, batch_id))
         rows.unpersist()
 
-    messages = unique_messages(table_stream(spark, folder, "movie_feed"), F.struct(
-        F.col("record.Id").alias("Id"), F.col("record.RunTime").alias("RunTime"),
-        F.col("record.Budget").alias("Budget")).alias("record"), F.col("record").isNull().alias("__tombstone"))
+    messages = table_stream(spark, folder, "movie_feed", location.max_files_per_batch).select(
+        "msg_id", "published_at", F.struct(
+            F.col("record.Id").alias("Id"), F.col("record.RunTime").alias("RunTime"),
+            F.col("record.Budget").alias("Budget")).alias("record"), F.col("record").isNull().alias("__tombstone"))
     run_to_end(messages.writeStream.foreachBatch(route), location.checkpoint)
     return _read_batches(spark, silver).unionByName(_read_batches(spark, hold))
 
@@ -226,10 +243,12 @@ def stream_hourly_counts(spark: SparkSession, folder: str, location: StreamLocat
     partial_root = location.table("hourly_partials")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        hourly_partials(batch).write.mode("overwrite").parquet(_batch_path(partial_root, batch_id))
+        unseen = unseen_messages(batch, batch_id, location.table("seen"))
+        hourly_partials(unseen).write.mode("overwrite").parquet(_batch_path(partial_root, batch_id))
 
-    messages = unique_messages(table_stream(spark, folder, "movie_feed"), F.struct(
-        F.col("record.Id").alias("Id"), F.col("record.RunTime").alias("RunTime")).alias("record"))
+    messages = table_stream(spark, folder, "movie_feed", location.max_files_per_batch).select(
+        "msg_id", "published_at", F.struct(
+            F.col("record.Id").alias("Id"), F.col("record.RunTime").alias("RunTime")).alias("record"))
     run_to_end(messages.writeStream.foreachBatch(store), location.checkpoint)
     return combine_hourly(_read_batches(spark, partial_root))
 
@@ -265,7 +284,8 @@ def stream_documents_to_bronze(spark: SparkSession, folder: str, location: Strea
             F.current_timestamp().alias("ingesttime"))
         rows.write.mode("overwrite").parquet(_batch_path(bronze, batch_id))
 
-    run_to_end(table_stream(spark, folder, "movie_docs").writeStream.foreachBatch(load), location.checkpoint)
+    documents = table_stream(spark, folder, "movie_docs", location.max_files_per_batch)
+    run_to_end(documents.writeStream.foreachBatch(load), location.checkpoint)
     return _read_batches(spark, bronze)
 
 

@@ -42,3 +42,11 @@ def test_genre_predictions_one_to_three_per_target(spark, small):
     row = per_target.agg(F.min("n"), F.max("n"), F.min("lo"), F.max("hi")).first()
     assert targets == 0 or (row[0] >= 1 and row[1] <= 3 and row[2] >= 0 and row[3] <= 1)
     assert got.select("doc_id", "pos", "genre_id").distinct().count() == got.count()
+
+
+def test_any_number_of_languages(spark, small):
+    """Made-up language codes, more than a tree has bins by default."""
+    records = records_of(spark, small, imputation.MODEL_FIELDS)
+    spread = records.withColumn("movie", F.col("movie").withField(
+        "OriginalLanguage", F.concat(F.lit("l"), F.pmod(F.xxhash64("doc_id", "pos"), F.lit(40)))))
+    assert imputation.runtime_imputation_rows(spread).filter("predicted_runtime IS NULL").count() == 0

@@ -140,7 +140,7 @@ STATE_CASES = [
     ('{"movie": [}', "malformed"), ('{"movie": [1, 2', "malformed"), ("nope", "malformed"),
     ("[1, 2]", "not_object"), ('"text"', "not_object"),
     ('{"movie": []} {"movie": []}', "trailing_content"), ('{"a": 1}\n\n{"b": 2}', "trailing_content"),
-    ('{"a": 1} ]', "trailing_content"), ('{"a": 1},', "trailing_content"), ('{"a": 1}, {"b": 2}', "trailing_content"),
+    ('{"a": 1} ]', "trailing_content"), ('{"a": 1},{"b": 2}]', "trailing_content"), ('{"a": 1},"s":0}', "trailing_content"), ('{"a": 1},', "trailing_content"), ('{"a": 1}, {"b": 2}', "trailing_content"),
     ('\ufeff{"movie": null}', "ok"), ('  {"movie": [{"Id": "7"}]}  \n', "ok"),
 ]
 
@@ -156,9 +156,9 @@ def test_corrupt_files_listed_with_reason(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     got = {(r.file_name, r.reason) for r in landing_jobs.corrupt_file_quarantine(spark, folder).collect()}
     table = pq.read_table(os.path.join(folder, "landing_json.parquet")).to_pylist()
-    expected = {(f["file_name"], classify_text(f["body"])) for f in table} - {
-        (f["file_name"], s) for f in table for s in ("ok", "trailing_content")}
-    assert got == {e for e in expected if e[1] not in ("ok", "trailing_content")}
+    expected = {(f["file_name"], classify_text(f["body"])) for f in table}
+    assert got == {e for e in expected if e[1] != "ok"}
+    assert "trailing_content" in {reason for _, reason in got}
 
 
 def test_bad_values_are_exactly_the_unfit_present_values(spark, data_root):

@@ -5,9 +5,14 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from marquee.operators.nested import flatten_struct
+from marquee.operators.storage import register_table
+from marquee.plans.landing_jobs import load_folder_to_bronze
+from marquee.plans.pipeline import MovieLake
+from marquee.session import scratch_path
 from marquee.sources.tables import document_records, list_files, read_json_documents
 
 # Made-up uploads for the test: a good document, one with text in a number
@@ -47,3 +52,24 @@ def test_flatten_struct_one_level(spark):
     out = flatten_struct(df, "s", ("k",))
     assert out.columns == ["k", "s", "a", "b"]
     assert out.first().a == 2
+
+
+def test_folder_of_files_is_loaded_or_quarantined(spark, tmp_path):
+    """Made-up uploads: a good file, a truncated one and an empty one, in nested folders."""
+    (tmp_path / "a b").mkdir()
+    (tmp_path / "a b" / "one.json").write_text('{"movie": [{"Id": 1, "CreatedDate": 1700000000000000}, {"Id": 2}]}')
+    (tmp_path / "cut.txt").write_text('{"movie": [{"Id": 3}')
+    (tmp_path / "none").write_text("")
+    lake = MovieLake(spark, scratch_path(spark, "folder"), None)
+    bronze = load_folder_to_bronze(lake, str(tmp_path))
+    assert sorted(r.Id for r in bronze.select("movie.Id").collect()) == [1, 2]
+    assert bronze.filter("movie.CreatedDate IS NOT NULL").count() == 0  # microseconds are out of range
+    reasons = {r.file_name.rsplit("/", 1)[1]: r.reason for r in lake.quarantine.read().collect()}
+    assert reasons == {"cut.txt": "malformed"}
+
+
+def test_registering_never_deletes_a_table_with_its_own_files(spark):
+    spark.range(3).write.mode("overwrite").saveAsTable("owns_files")
+    with pytest.raises(ValueError, match="owns its data files"):
+        register_table(spark, "owns_files", scratch_path(spark, "other"))
+    assert spark.table("owns_files").count() == 3

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 
 import duckdb
+import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from marquee.session import scratch_path
@@ -34,6 +36,31 @@ def test_dedup_passes_every_message_once(spark, small):
     assert again.count() == out.count()
 
 
+@pytest.fixture(scope="module")
+def late_feed(spark, small):
+    """The feed as a folder of four files, the newest messages first."""
+    folder = scratch_path(spark, "late_feed")
+    feed = spark.read.parquet(os.path.join(small, "movie_feed.parquet"))
+    ordered = feed.withColumn("part", F.ntile(4).over(Window.orderBy(F.desc("published_at"))))
+    for part in range(1, 5):
+        (ordered.filter(F.col("part") == part).drop("part").coalesce(1)
+         .write.mode("append").parquet(f"{folder}/movie_feed.parquet"))
+    return folder
+
+
+@pytest.mark.parametrize("job", [streams.stream_feed_to_bronze, streams.stream_unique_messages,
+                                 streams.stream_latest_versions, streams.stream_quality_split,
+                                 streams.stream_hourly_counts])
+def test_late_files_give_the_same_result(spark, small, late_feed, job):
+    def rows(folder, files):
+        location = streams.StreamLocation(scratch_path(spark, "test_late"), max_files_per_batch=files)
+        first = sorted(map(repr, job(spark, folder, location).collect()))
+        assert sorted(map(repr, job(spark, folder, location).collect())) == first
+        return first
+
+    assert rows(late_feed, 1) == rows(small, 100)
+
+
 def test_latest_versions_restart_is_stable(spark, small):
     location = streams.StreamLocation(scratch_path(spark, "test_latest"))
     first = sorted(map(tuple, streams.stream_latest_versions(spark, small, location).collect()), key=repr)
