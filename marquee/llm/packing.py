@@ -37,6 +37,8 @@ END_ID = 0
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Middle lengths tried for each shortest length of a three-piece pattern.
 MIDDLE_LENGTHS = 24
+#: The vocabulary's special token, which counts as one id wherever a text spells it out.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 #: Pieces of one length that are ranked in one window.
 RANK_GROUP = 200_000
 
@@ -49,12 +51,12 @@ def _encoding(ranks_path: str):
 
     with open(ranks_path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
 def token_ids(text: str | None, ranks_path: str) -> np.ndarray:
     """The text's ids and the end id, as little-endian unsigned 32-bit numbers."""
-    ids = _encoding(ranks_path).encode_to_numpy(text or "", disallowed_special=())
+    ids = _encoding(ranks_path).encode_to_numpy(text or "", allowed_special="all")
     return np.append(ids, END_ID).astype("<u4")
 
 
