@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from marquee.llm.line_dedup import remove_repeated_lines
 from marquee.llm.packing import pack_documents
 from marquee.llm.pseudonyms import pseudonymize_documents
-from marquee.llm.quality_rules import judge_documents
+from marquee.llm.quality_rules import quality
 from marquee.llm.simhash import near_duplicates
 from marquee.session import materialize
 
@@ -31,8 +31,7 @@ def _recounted(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail a quality rule."""
-    judged = judge_documents(docs)
-    return judged.filter("quality.kept").select(*[judged[f"`{c}`"] for c in docs.columns])
+    return docs.filter(quality(F.col("text"))["kept"])
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -112,27 +112,24 @@ def _measures(text: Column, stop_words: Sequence[str]) -> Column:
     return _let(_words(text), of)
 
 
-def judge_documents(docs: DataFrame, rules: Sequence[Rule] = RULES,
-                    stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
-    """Add the struct ``quality``: the measures, ``base_failed``, ``failed_rules`` and ``kept``.
+def quality(text: Column, rules: Sequence[Rule] = RULES, stop_words: Sequence[str] = STOP_WORDS) -> Column:
+    """A struct of the measures, ``base_failed``, ``failed_rules`` and ``kept``.
 
-    A NULL or empty text has no words and fails the base rule.  Repeated rows
-    are judged alike, and other columns stay as they are.
+    A NULL or empty text has no words and fails the base rule.
     """
-    name = "__measures"
-    measured = docs.withColumn(name, _measures(F.coalesce("text", F.lit("")), stop_words))
-    m = F.col(name)
-    base = (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEAT_PERCENT * m["n_words"])
-    failed = F.array_compact(F.array(*[
-        F.when(~F.coalesce(m[r.measure] / F.greatest(m[r.per], F.lit(1)), F.lit(0.0)).between(r.low, r.high), r.name)
-        for r in rules]))
-    fields = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return measured.withColumn("quality", F.struct(
-        *[m[f].alias(f) for f in fields], base.alias("base_failed"), failed.alias("failed_rules"),
-        (~base & (F.size(failed) == 0)).alias("kept"))).drop(name)
+    def judged(m: Column) -> Column:
+        base = (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEAT_PERCENT * m["n_words"])
+        failed = F.array_compact(F.array(*[
+            F.when(~F.coalesce(m[r.measure] / F.greatest(m[r.per], F.lit(1)), F.lit(0.0)).between(r.low, r.high), r.name)
+            for r in rules]))
+        fields = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+        return F.struct(*[m[f].alias(f) for f in fields], base.alias("base_failed"), failed.alias("failed_rules"),
+                        (~base & (F.size(failed) == 0)).alias("kept"))
+
+    return _let(_measures(F.coalesce(text, F.lit("")), stop_words), judged)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures and verdict of every document of the folder."""
     docs = spark.read.parquet(os.path.join(folder, "documents.parquet")).select("doc_id", "text")
-    return judge_documents(docs).select("doc_id", "quality.*")
+    return docs.select("doc_id", quality(F.col("text")).alias("quality")).select("doc_id", "quality.*")
