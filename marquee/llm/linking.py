@@ -37,7 +37,9 @@ def meeting_groups(members: DataFrame, key: str, item: str, load: str, most: int
     dealt = (members.withColumn("__blocks", F.greatest(blocks, F.lit(1)))
              .withColumn("__own", own)
              .withColumn("__other", F.explode(F.sequence(F.lit(0), F.col("__blocks") - 1))))
-    return (dealt.groupBy(key, F.least("__own", "__other").alias("__a"), F.greatest("__own", "__other").alias("__b"))
+    # One grouping column: rows that lie together by key alone are dealt anew, so a heavy key's arrays spread out.
+    meeting = F.struct(key, F.least("__own", "__other").alias("a"), F.greatest("__own", "__other").alias("b"))
+    return (dealt.groupBy(meeting.alias("__meeting"))
             .agg(F.collect_set(item).alias("members")).filter(F.size("members") > 1).select("members"))
 
 
