@@ -60,9 +60,9 @@ def schema_drift_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 def load_uploads_to_bronze(lake: MovieLake, uploads: DataFrame,
                            ingest_time: datetime = DEFAULT_INGEST_TIME) -> DataFrame:
     """Quarantine unreadable uploads and load the readable ones' records into bronze."""
+    bronze = load_raw_to_bronze(lake, landing.parsed_records(uploads), ingest_time)
     lake.quarantine.replace(landing.unreadable_files(uploads))
-    records = landing.parsed_records(uploads)
-    return load_raw_to_bronze(lake, records, ingest_time)
+    return bronze
 
 
 def load_folder_to_bronze(lake: MovieLake, folder: str, ingest_time: datetime = DEFAULT_INGEST_TIME) -> DataFrame:

@@ -72,6 +72,7 @@ class MovieLake:
         self.movie_genre = VersionedTable(self.spark, f"{root}/movie_genre")
         self.language = VersionedTable(self.spark, f"{root}/language")
         self.quarantine = VersionedTable(self.spark, f"{root}/quarantined_files")
+        self.batches = VersionedTable(self.spark, f"{root}/loaded_batches")
 
     def tables(self) -> dict[str, VersionedTable]:
         return {BRONZE: self.bronze, SILVER: self.silver, GENRE: self.genre,
@@ -113,23 +114,42 @@ def _digest(records: DataFrame) -> tuple:
     return tuple(records.agg(F.count(F.lit(1)), F.sum(F.xxhash64("movie").cast("decimal(38,0)"))).first())
 
 
+def _is_remainder(lake: MovieLake, held: DataFrame, records: DataFrame, ingest_time: datetime) -> bool:
+    """Whether ``held`` is what an interrupted load of ``records`` left: unfinished, and nothing but these records."""
+    if lake.batches.exists():
+        finished = lake.batches.read().filter(F.col("ingesttime") == F.lit(ingest_time).cast("timestamp"))
+        if finished.limit(1).count():
+            return False
+    content = F.xxhash64("movie").alias("content")
+    return held.select(content).exceptAll(records.select(content)).limit(1).count() == 0
+
+
 def load_raw_to_bronze(lake: MovieLake, records: DataFrame, ingest_time: datetime = DEFAULT_INGEST_TIME) -> DataFrame:
     """Append one batch of records to bronze with keys after the highest existing key.
 
-    The ingest time identifies the batch.  A batch that bronze already holds is not
-    loaded again, and what an interrupted load left of it is replaced.
+    Each batch needs an ingest time of its own.  A batch that bronze already holds
+    is not loaded again, and what an interrupted load left of it is replaced.  Other
+    records under the time of an earlier batch raise a ValueError; bronze stays as it is.
     """
+    loaded, rest = False, None
     if lake.bronze.exists():
         of_batch = F.col("ingesttime").eqNullSafe(F.lit(ingest_time).cast("timestamp"))
-        held = _digest(lake.bronze.read().filter((F.col(PARTITION) == ingest_date(ingest_time)) & of_batch))
-        if held[0]:
-            if held == _digest(records):
-                lake.register(BRONZE)
-                return lake.bronze.read()
-            lake.bronze.replace(lake.bronze.read().filter(~of_batch))
-    start = max_key(lake.bronze.read()) if lake.bronze.exists() else 0
-    batch = to_bronze_rows(records, ingest_time, start)
-    lake.bronze.append(batch)
+        held = lake.bronze.read().filter((F.col(PARTITION) == ingest_date(ingest_time)) & of_batch)
+        digest = _digest(held)
+        if digest[0]:
+            loaded = digest == _digest(records)
+            if not loaded and not _is_remainder(lake, held, records, ingest_time):
+                raise ValueError(f"bronze holds other records with the ingest time {ingest_time}: "
+                                 "load this batch with a time of its own")
+            rest = lake.bronze.read().filter(~of_batch)
+    if not loaded:
+        before = rest if rest is not None else lake.bronze.read() if lake.bronze.exists() else None
+        batch = to_bronze_rows(records, ingest_time, max_key(before) if before is not None else 0)
+        if rest is not None:
+            lake.bronze.replace(rest.unionByName(batch))
+        else:
+            lake.bronze.append(batch)
+        lake.batches.append(lake.spark.range(1).select(F.lit(ingest_time).cast("timestamp").alias("ingesttime")))
     lake.register(BRONZE)
     return lake.bronze.read()
 

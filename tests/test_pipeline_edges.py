@@ -22,6 +22,7 @@ from marquee.plans.pipeline import (
     publish_dimension_tables,
     repair_silver_budgets,
     run_full_load,
+    to_bronze_rows,
 )
 from marquee.session import scratch_path
 from marquee.sources.tables import document_records
@@ -121,6 +122,24 @@ def test_second_batch_keys_continue_and_silver_gets_only_new_rows(spark):
     assert all(silver[k] == v for k, v in first.items())
 
 
+def test_other_records_need_an_ingest_time_of_their_own(spark):
+    lake = new_lake(spark)
+    records = document_records(edge_docs(spark))
+    first = records.filter(F.col("doc_id") == 1)
+    before = sorted(map(repr, load_raw_to_bronze(lake, first, T1).collect()))
+    for other in (records.filter(F.col("doc_id") != 1), records):
+        with pytest.raises(ValueError, match="ingest time"):
+            load_raw_to_bronze(lake, other, T1)
+    assert sorted(map(repr, load_raw_to_bronze(lake, first, T1).collect())) == before
+
+
+def test_remainder_of_an_interrupted_load_is_replaced(spark):
+    lake = new_lake(spark)
+    records = document_records(edge_docs(spark))
+    lake.bronze.append(to_bronze_rows(records.filter(F.col("doc_id") == 1), T1, 0))
+    assert sorted(r.surrogateKEY for r in load_raw_to_bronze(lake, records, T1).collect()) == list(range(1, 9))
+
+
 def test_restart_after_silver_append(spark):
     lake = new_lake(spark)
     load_raw_to_bronze(lake, document_records(edge_docs(spark)), T1)
