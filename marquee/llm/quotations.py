@@ -4,7 +4,8 @@ A quoted line starts with ``>``, once for each level of quoting.  Runs of lines
 one level are passages.  Their normalised text is hashed and joined, within the
 conversation, to the hashes of what its messages say themselves: their whole own
 text, each unquoted run and each line.  The earliest message that says a passage
-is its original.  Everything is built-in Spark expressions and joins.
+is its original.  A passage that none says as a whole, such as a few lines of a
+longer message, belongs to the message that says most of its lines.  Everything is built-in Spark expressions and joins.
 """
 
 from __future__ import annotations
@@ -48,15 +49,31 @@ def quotation_links(parsed: DataFrame) -> DataFrame:
     several.  ``parsed`` has ``passages`` and ``own`` beside the message's key.
     """
     own = F.filter("passages", lambda p: p["level"] == 0)
+    own_lines = F.transform(F.split("own", "\n"), passage_hash)
     said = F.array_distinct(F.concat(
-        F.array(passage_hash(F.col("own"))), F.transform(own, lambda p: passage_hash(p["text"])),
-        F.transform(F.split("own", "\n"), passage_hash)))
+        F.array(passage_hash(F.col("own"))), F.transform(own, lambda p: passage_hash(p["text"])), own_lines))
     # One row for each text of a conversation, however often it is repeated.
     originals = (parsed.select("conv_id", "turn", F.explode(said).alias("hash")).na.drop()
                  .groupBy("conv_id", "hash").agg(F.min("turn").alias("original")))
-    quoted = parsed.select("conv_id", "turn", F.explode(F.filter("passages", lambda p: p["level"] > 0)).alias("p"))
-    quoted = quoted.select("conv_id", "turn", F.col("p.level").alias("level"), passage_hash(F.col("p.text")).alias("hash"))
-    return (quoted.na.drop().join(originals, ["conv_id", "hash"]).filter(F.col("original") < F.col("turn"))
+    quoted = parsed.select("conv_id", "turn", F.posexplode(F.filter("passages", lambda p: p["level"] > 0)).alias("at", "p"))
+    lines = F.array_compact(F.array_distinct(F.transform(F.split("p.text", "\n"), passage_hash)))
+    quoted = quoted.select("conv_id", "turn", "at", F.col("p.level").alias("level"), passage_hash(F.col("p.text")).alias("hash"),
+                           lines.alias("lines")).na.drop(subset=["conv_id", "turn", "hash"])
+    known = F.col("original") < F.col("turn")
+    traced = materialize(quoted.join(originals, ["conv_id", "hash"], "left").select(
+        *MESSAGE, "at", "level", F.when(known, F.col("original")).alias("original"),
+        F.when(known, None).otherwise(F.col("lines")).alias("lines")), "passages")
+    whole = traced.filter(F.col("original").isNotNull()).select(*MESSAGE, "level", "original")
+    sources = parsed.select("conv_id", F.col("turn").alias("original"), F.explode(F.array_distinct(own_lines)).alias("line"))
+    parts = (traced.filter(F.size("lines") > 1).drop("original")
+             .select(*MESSAGE, "at", "level", F.size("lines").alias("all"), F.explode("lines").alias("line"))
+             .join(sources.na.drop().distinct(), ["conv_id", "line"]).filter(known)
+             .groupBy(*MESSAGE, "at", "level", "all", "original").agg(F.count(F.lit(1)).alias("found"))
+             # Fewer lines can agree by chance, such as a greeting.
+             .filter(2 * F.col("found") >= F.col("all"))
+             .groupBy(*MESSAGE, "at", "level").agg(
+                 F.min_by("original", F.struct(-F.col("found"), "original")).alias("original")))
+    return (whole.unionByName(parts.select(*MESSAGE, "level", "original"))
             .groupBy(*MESSAGE).agg(F.max(F.struct(-F.col("level"), "original"))["original"].alias("reply_to")))
 
 

@@ -25,3 +25,15 @@ def test_replies_follow_what_they_quote(spark):
     assert found[2, 0] == (0, None, "Another conversation")
     assert found[3, 0] == (0, None, None)
     assert link_replies(table.limit(0)).count() == 0
+
+
+def test_some_lines_of_a_longer_message(spark):
+    rows = [
+        (1, 0, "a", "Hello,\nwho brings the chairs?"),
+        (1, 1, "b", "Hello,\nthe hall is free.\nIt has a stage."),
+        (1, 2, "c", "> Hello,\n> the hall is free.\nGood."),
+        (1, 3, "c", "> the hall is free.\n> It has a stage.\nHow large?"),
+        (1, 4, "c", "> Hello,\n> never said\n> nor this\nWhat?"),
+    ]
+    table = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    assert {r.turn: r.reply_to for r in link_replies(table).collect()} == {0: None, 1: None, 2: 1, 3: 1, 4: None}
