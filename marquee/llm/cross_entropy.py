@@ -1,105 +1,74 @@
 """Score documents by cross-entropy difference between two n-gram models.
 
 A target model is counted on documents of the wanted kind and a background model
-on all documents.  Both are bigram models over one vocabulary, the most frequent
-words of the target; other words share one id.  A document's score is its loss
-per token under the target model minus that under the background model: the lower,
-the more it resembles the target.  The document itself is taken out of the counts
-that judge it.
-
-Every bigram of every document is counted.  Bigrams are hashed into a fixed number
-of cells, which bounds the model that each task needs, whatever the corpus size.
+on all documents.  Both are bigram models over one vocabulary, the words that occur
+at least twice in the target; other words count as one.  A document's score is its
+loss per token under the target model minus that under the background model: the
+lower, the more it resembles the target.  The document itself is taken out of the
+counts that judge it.
+
+Every pair of neighbouring words has its exact count.  The counts stay in tables
+that grow with the corpus, and each document's pairs are joined with them.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.session import materialize
 
-VOCABULARY = 50_000
-CELLS = 1 << 20
 #: Weight of the single-word model, in tokens, where few bigrams were seen.
 BACKOFF = 20.0
+#: Stand for the start of a text and for all words outside the vocabulary; no word is blank.
+START, OTHER = "", " "
 
-SCORES = "doc_id long, n_tokens long, target_loss double, background_loss double, score double"
-
-
-def vocabulary(target: DataFrame, size: int = VOCABULARY) -> list[str]:
-    """The words that occur at least twice in the target texts, the most frequent ones up to ``size``."""
-    words = target.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("word")).filter("word <> ''")
-    counted = words.groupBy("word").count().filter("count > 1")
-    return [r.word for r in counted.orderBy(F.desc("count"), "word").limit(size).collect()]
-
-
-class _Reader:
-    """Turns texts into word ids and bigram cells; id 0 is any other word, the last id starts a text."""
-
-    def __init__(self, words: list[str], cells: int):
-        self.ids, self.cells = {w: i for i, w in enumerate(words, 1)}, cells
-        self.size = len(words) + 2
-
-    def read(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids, the ids before them, and the cells of both."""
-        found = (text or "").lower().split()
-        ids = np.fromiter(map(self.ids.get, found, [0] * len(found)), dtype=np.int64, count=len(found))
-        before = np.concatenate([[self.size - 1], ids[:-1]])[:len(ids)]
-        mixed = (before * self.size + ids).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        return ids, before, (mixed >> np.uint64(20)).astype(np.int64) % self.cells
-
-
-def _layout(size: int, cells: int) -> tuple[slice, slice, slice]:
-    """Where a model keeps its counts of words, of words before others, and of bigrams."""
-    return slice(0, size), slice(size, 2 * size), slice(2 * size, 2 * size + cells)
-
-
-def count_models(docs: DataFrame, words: list[str], cells: int = CELLS) -> np.ndarray:
-    """Counts of all texts with ``is_target`` (row 0) and of all texts (row 1)."""
-    shared = docs.sparkSession.sparkContext.broadcast(words)
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        reader = _Reader(shared.value, cells)
-        parts = _layout(reader.size, cells)
-        totals = np.zeros((2, parts[2].stop), dtype=np.int64)
-        for batch in batches:
-            for chosen, row in ((batch["text"][batch["is_target"]], 0), (batch["text"][~batch["is_target"]], 1)):
-                for at in range(0, len(chosen), 200):
-                    read = [reader.read(t) for t in chosen.iloc[at:at + 200]]
-                    for part, values in zip(parts, zip(*read, strict=True), strict=True):
-                        joined, n = np.concatenate(values), part.stop - part.start
-                        totals[row, part] += np.bincount(joined, minlength=n)
-        totals[1] += totals[0]
-        seen = np.flatnonzero(totals[1])
-        for at in range(0, len(seen), 100_000):
-            some = seen[at:at + 100_000]
-            yield pd.DataFrame({"cell": some, "target": totals[0, some], "background": totals[1, some]})
-
-    counted = (docs.select("text", "is_target").mapInPandas(count, "cell long, target long, background long")
-               .groupBy("cell").agg(F.sum("target").alias("target"), F.sum("background").alias("background")))
-    # At most one row per word and cell of the model.
-    rows = counted.toPandas()
-    model = np.zeros((2, 2 * (len(words) + 2) + cells))
-    model[:, rows["cell"].to_numpy(np.int64)] = rows[["target", "background"]].to_numpy().T
-    return model
-
-
-def _loss(counts: np.ndarray, own: float, size: int, cells: int,
-          read: tuple[np.ndarray, np.ndarray, np.ndarray], repeats: list[np.ndarray]) -> float:
-    """Loss per token; ``own`` is 1 if the counts include this text, which is then taken out."""
-    word, before, pair = (counts[part][at] - own * n
-                          for part, at, n in zip(_layout(size, cells), read, repeats, strict=True))
-    total = counts[:size].sum() - own * len(word)
-    single = (word + 1) / (total + size)
-    return float(-np.log((pair + BACKOFF * single) / (np.maximum(before, pair) + BACKOFF)).mean())
-
-
-def score_documents(docs: DataFrame, cells: int = CELLS, size: int = VOCABULARY) -> DataFrame:
+
+def word_pairs(docs: DataFrame) -> DataFrame:
+    """row, is_target, before, word, n: how often each word follows another in each text."""
+    words = F.filter(F.split(F.lower("text"), r"\s+"), lambda w: w != "")
+    pairs = F.arrays_zip(F.concat(F.array(F.lit(START)), words).alias("before"), words.alias("word"))
+    listed = docs.select("row", "is_target", F.explode(pairs).alias("pair"))
+    return (listed.select("row", "is_target", "pair.before", "pair.word")
+            .filter(F.col("word").isNotNull()).groupBy("row", "is_target", "before", "word").agg(F.count(F.lit(1)).alias("n")))
+
+
+def vocabulary(pairs: DataFrame) -> DataFrame:
+    """The words that occur at least twice in the target texts."""
+    return pairs.filter("is_target").groupBy("word").agg(F.sum("n").alias("n")).filter("n > 1").select("word")
+
+
+def pair_counts(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """For each pair of words, the pair that it counts as, and the counts of that pair and its words.
+
+    ``pair``, ``single`` and ``first`` hold the counts of the pair, of its word and of
+    the word before it, each in the target texts and in all.
+    """
+    counted = pairs.groupBy("before", "word").agg(
+        F.sum(F.when(F.col("is_target"), F.col("n")).otherwise(0)).alias("target"), F.sum("n").alias("every"))
+    for column in ("word", "before"):
+        known = words.select(F.col("word").alias(column), F.lit(True).alias("known"))
+        kept = F.col("known") | (F.col(column) == START)
+        counted = counted.join(known, column, "left").withColumn(
+            f"{column}_as", F.when(kept, F.col(column)).otherwise(OTHER)).drop("known")
+    counted = materialize(counted, "word-pairs")
+    result = counted.select("before", "word", "before_as", "word_as")
+    for name, keys in (("pair", ["before_as", "word_as"]), ("single", ["word_as"]), ("first", ["before_as"])):
+        sums = counted.groupBy(*keys).agg(F.struct(F.sum("target").alias("target"), F.sum("every").alias("every")).alias(name))
+        result = result.join(sums, keys)
+    return result
+
+
+def _loss(model: str, own: Column, total: int, size: int) -> Column:
+    """Summed loss of a pair's tokens; ``own`` is 1 if the counts include their text, which is then taken out."""
+    pair, single, first = (F.col(name)[model] - own * F.col(f"own_{name}") for name in ("pair", "single", "first"))
+    chance = (single + 1) / (F.lit(total) - own * F.col("n_tokens") + F.lit(size))
+    return F.sum(-F.col("own_pair") * F.log((pair + BACKOFF * chance) / (F.greatest(first, pair) + BACKOFF)))
+
+
+def score_documents(docs: DataFrame) -> DataFrame:
     """doc_id, n_tokens, target_loss, background_loss, score for every document.
 
     ``docs`` has doc_id, text and the boolean ``is_target``, where NULL counts as
@@ -107,34 +76,26 @@ def score_documents(docs: DataFrame, cells: int = CELLS, size: int = VOCABULARY)
     counted and scored like others; other columns are ignored.  Without a target
     document both models fall back to even chances.
     """
-    docs = materialize(docs.select(F.col("doc_id").cast("long"), "text",
-                                   F.coalesce("is_target", F.lit(False)).alias("is_target")), "scored-texts")
-    words = vocabulary(docs.filter("is_target"), size)
-    model = count_models(docs, words, cells)
-    shared = docs.sparkSession.sparkContext.broadcast((words, model))
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, counts = shared.value
-        reader = _Reader(known, cells)
-        for batch in batches:
-            rows = []
-            for text, is_target in zip(batch["text"], batch["is_target"], strict=True):
-                read = reader.read(text)
-                if not len(read[0]):
-                    rows.append((0, None, None, None))
-                    continue
-                repeats = []
-                for values in read:
-                    _, places, n = np.unique(values, return_inverse=True, return_counts=True)
-                    repeats.append(n[places])
-                target, background = (_loss(counts[i], own, reader.size, cells, read, repeats)
-                                      for i, own in ((0, float(is_target)), (1, 1.0)))
-                rows.append((len(read[0]), target, background, target - background))
-            frame = pd.DataFrame(rows, columns=["n_tokens", "target_loss", "background_loss", "score"])
-            frame.insert(0, "doc_id", batch["doc_id"].astype("Int64").to_numpy())
-            yield frame
-
-    return docs.mapInPandas(score, SCORES)
+    docs = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce("is_target", F.lit(False)).alias("is_target"))
+    docs = materialize(docs.withColumn("row", F.monotonically_increasing_id()), "scored-texts")
+    pairs = materialize(word_pairs(docs), "text-pairs")
+    words = materialize(vocabulary(pairs), "vocabulary")
+    size = words.count() + 2
+    totals = pairs.agg(F.sum(F.when(F.col("is_target"), F.col("n"))), F.sum("n")).first()
+    # All that follows is summed within one text.
+    joined = pairs.join(pair_counts(pairs, words), ["before", "word"]).repartition("row")
+    merged = joined.groupBy("row", "is_target", "before_as", "word_as").agg(
+        F.sum("n").alias("own_pair"), *[F.first(c).alias(c) for c in ("pair", "single", "first")])
+    of_text = {"own_single": ["row", "word_as"], "own_first": ["row", "before_as"], "n_tokens": ["row"]}
+    for name, keys in of_text.items():
+        merged = merged.withColumn(name, F.sum("own_pair").over(Window.partitionBy(*keys)))
+    losses = merged.groupBy("row", "n_tokens").agg(
+        _loss("target", F.col("is_target").cast("int"), totals[0] or 0, size).alias("target"),
+        _loss("every", F.lit(1), totals[1] or 0, size).alias("every"))
+    target, background = (F.col(c) / F.col("n_tokens") for c in ("target", "every"))
+    return docs.select("row", "doc_id").join(losses, "row", "left").select(
+        "doc_id", F.coalesce("n_tokens", F.lit(0)).cast("long").alias("n_tokens"), target.alias("target_loss"),
+        background.alias("background_loss"), (target - background).alias("score"))
 
 
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,10 @@
 """Cross-entropy differences tell held-out documents of two kinds apart."""
 
+import math
 import random
+from collections import Counter
+
+import pytest
 
 from marquee.llm.cross_entropy import score_documents
 
@@ -24,3 +28,39 @@ def test_held_out_documents(spark):
     right = sum(a < b for a in held_out for b in others)
     assert right >= 0.95 * len(held_out) * len(others)
     assert score_documents(docs.limit(0)).count() == 0
+
+
+def plain_scores(docs):
+    texts = [(text.lower().split(), target) for _, text, target in docs]
+    counted = Counter(w for words, target in texts if target for w in words)
+    known = {w for w, n in counted.items() if n > 1}
+    read = [([w if w in known else " " for w in words], target) for words, target in texts]
+    losses = []
+    for words, target in read:
+        found = []
+        for model in (True, False):
+            others = [w for w, t in read if t or not model]
+            if target or not model:
+                others.remove(words)
+            pairs = Counter(p for w in others for p in zip(["", *w], w, strict=False))
+            single, first = Counter(), Counter()
+            for (a, b), n in pairs.items():
+                first[a] += n
+                single[b] += n
+            total = sum(single.values()) + len(known) + 2
+            found.append(-sum(math.log((pairs[p] + 20 * (single[p[1]] + 1) / total) / (first[p[0]] + 20))
+                              for p in zip(["", *words], words, strict=False)) / len(words))
+        losses.append(found)
+    return losses
+
+
+def test_every_pair_has_its_own_count(spark):
+    rng = random.Random(3)
+    # More different words than a fixed vocabulary of 50,000 would hold, each twice in the target.
+    many = [f"w{i}" for i in range(60_000)]
+    docs = [(0, " ".join(many), True), (1, " ".join(many), True), (2, " ".join(many[-50:]), False)]
+    docs += [(i, " ".join(rng.choices(many[-40:] + ["rare%d" % i], k=30)), i % 2 == 0) for i in range(3, 12)]
+    table = spark.createDataFrame(docs, "doc_id long, text string, is_target boolean")
+    found = {r.doc_id: (r.target_loss, r.background_loss) for r in score_documents(table).collect()}
+    for (i, _, _), losses in zip(docs, plain_scores(docs), strict=True):
+        assert found[i] == pytest.approx(losses, rel=1e-9)
