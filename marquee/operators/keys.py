@@ -22,7 +22,7 @@ On top of that fixed order, all in Spark SQL:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -120,6 +120,17 @@ class GlobalOrder:
         maximum over everything).  With ``inclusive=False`` a row sees only the
         rows before it, and the first row of a group gets NULL.
         """
+        return self.with_running(df, group, {out: value}, F.max, F.greatest, inclusive)
+
+    def with_running(self, df: DataFrame, group: str | None, values: Mapping[str, str],
+                     total: Callable[[Column], Column], merge: Callable[[Column, Column], Column],
+                     inclusive: bool = True) -> DataFrame:
+        """Add running totals of several columns within ``group`` along the global order.
+
+        ``values`` maps each new column to the column it totals, ``total`` is the
+        aggregate, and ``merge`` joins a total with the one carried over from earlier range
+        partitions; either may be NULL.  ``group`` holds no NULLs, and the order sorts by it first.
+        """
         key = group or "__all"
         data = df if group else df.withColumn(key, F.lit(0))
         frame_end = Window.currentRow if inclusive else -1
@@ -127,18 +138,19 @@ class GlobalOrder:
         ends = data.groupBy(PART).agg(F.min_by(F.col(key), F.col(POS)).alias("__first"),
                                       F.max_by(F.col(key), F.col(POS)).alias("__last"))
         tails = (data.join(F.broadcast(ends.select(PART, F.col("__last").alias(key))), [PART, key])
-                 .groupBy(PART).agg(F.max(value).alias("__tail")))
+                 .groupBy(PART).agg(*[total(F.col(v)).alias(f"__tail_{out}") for out, v in values.items()]))
         summary = ends.join(tails, PART, "left")
         # Rows are sorted by group, so the partitions that end in one group follow
         # each other, and the group goes on in a partition only if the one before ends in it.
         run = Window.partitionBy("__last").orderBy(PART).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        runs = summary.withColumn("__run", F.max("__tail").over(run))
-        carries = runs.select(PART, "__first", F.when(
-            F.lag("__last").over(_by_part()) == F.col("__first"), F.lag("__run").over(_by_part())).alias("__carry"))
+        runs = summary.withColumns({f"__run_{out}": total(F.col(f"__tail_{out}")).over(run) for out in values})
+        goes_on = F.lag("__last").over(_by_part()) == F.col("__first")
+        carries = runs.select(PART, "__first", *[
+            F.when(goes_on, F.lag(f"__run_{out}").over(_by_part())).alias(f"__carry_{out}") for out in values])
         joined = data.join(F.broadcast(carries), PART, "left")
-        local = F.max(value).over(inside)
-        carried = F.when(F.col(key) == F.col("__first"), F.col("__carry"))
-        result = joined.withColumn(out, F.greatest(local, carried)).drop("__first", "__carry")
+        result = joined.withColumns({
+            out: merge(total(F.col(v)).over(inside), F.when(F.col(key) == F.col("__first"), F.col(f"__carry_{out}")))
+            for out, v in values.items()}).drop("__first", *[f"__carry_{out}" for out in values])
         return result if group else result.drop(key)
 
 
