@@ -20,18 +20,18 @@ def genre_lookup(records: DataFrame, record_col: str = "movie") -> DataFrame:
 
 def movie_genre_junction(records: DataFrame, record_col: str = "movie",
                          movie_field: str = "Id", genres_field: str = "genres",
-                         key: str = "moviegenre_id") -> DataFrame:
+                         key: str = "moviegenre_id", start: int = 0) -> DataFrame:
     """One numbered row per record and genre element, in (movie id, genre id) order.
 
     No de-duplication and no name filter: repeated records and elements give
-    repeated rows.  Numbers are dense, NULL ids sort first.
+    repeated rows.  Numbers are dense from ``start + 1``, NULL ids sort first.
     """
     rec = F.col(record_col)
     rows = records.select(
         rec.getField(movie_field).alias("movie_id"),
         F.explode(rec.getField(genres_field)).alias("g"),
     ).select("movie_id", F.col("g.id").alias("genre_id"))
-    numbered = dense_keys(rows, [F.col("movie_id").asc_nulls_first(), F.col("genre_id").asc_nulls_first()], key)
+    numbered = dense_keys(rows, [F.col("movie_id").asc_nulls_first(), F.col("genre_id").asc_nulls_first()], key, start)
     return numbered.select(key, "movie_id", "genre_id")
 
 

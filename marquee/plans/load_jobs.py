@@ -145,13 +145,26 @@ def status_source(bronze: DataFrame) -> DataFrame:
         F.when(runtime >= 0, F.lit(STATUS_LOADED)).otherwise(F.lit(STATUS_QUARANTINED)).alias("status"))
 
 
+def update_status(lake: MovieLake, source: DataFrame) -> None:
+    """Set the status of the bronze rows whose key is in ``source`` (surrogateKEY, status).
+
+    Only the ingest dates on which a status changes are written.
+    """
+    bronze = lake.bronze.read()
+    new = source.select("surrogateKEY", F.col("status").alias("__new"))
+    dates = [r[0] for r in bronze.join(new, "surrogateKEY").filter(~F.col("__new").eqNullSafe(F.col("status")))
+             .select(PARTITION).distinct().collect()]
+    updated = update_matched(bronze.filter(F.col(PARTITION).isin(dates)), source, "surrogateKEY", "status")
+    if dates:
+        lake.bronze.replace_partitions(updated.select(*BRONZE_COLUMNS))
+    lake.register(BRONZE)
+
+
 def status_update_merge(spark: SparkSession, sf_dir: str, ingest_time: datetime = DEFAULT_INGEST_TIME) -> DataFrame:
     """Update bronze status from a keyed source; unmatched rows keep 'new'."""
     lake = new_lake(spark, "status_update_merge")
     bronze = load_raw_to_bronze(lake, landed_records(spark, sf_dir), ingest_time)
-    updated = update_matched(bronze, status_source(bronze), "surrogateKEY", "status")
-    lake.bronze.replace(updated.select(*BRONZE_COLUMNS))
-    lake.register(BRONZE)
+    update_status(lake, status_source(bronze))
     return flatten_bronze(lake.bronze.read())
 
 

@@ -12,11 +12,12 @@ import logging
 from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.record import (
     BUDGET_FLOOR,
+    DUP_DUPLICATED,
     RECORD_FIELDS,
     STATUS_LOADED,
     STATUS_NEW,
@@ -29,7 +30,7 @@ from marquee.functions.record import (
 from marquee.operators.dimensions import genre_lookup, language_lookup, movie_genre_junction
 from marquee.operators.duplicates import duplicate_flag, with_group_count
 from marquee.operators.keys import dense_keys, max_key
-from marquee.operators.storage import VersionedTable, register_table, use_database
+from marquee.operators.storage import VersionedTable, use_database
 
 log = logging.getLogger(__name__)
 
@@ -82,8 +83,7 @@ class MovieLake:
         """Bind one catalog name to its table's current version."""
         if self.database:
             use_database(self.spark, self.database)
-        table = self.tables()[name]
-        register_table(self.spark, name, table.current_path(), table.partition_column, self.database)
+        self.tables()[name].register(name, self.database)
 
     def register_all(self) -> None:
         for name, table in self.tables().items():
@@ -109,19 +109,16 @@ def to_bronze_rows(records: DataFrame, ingest_time: datetime, start_key: int) ->
     )
 
 
-def _digest(records: DataFrame) -> tuple:
-    """Number and summed hash of whole records, to tell whether two sets hold the same ones."""
-    return tuple(records.agg(F.count(F.lit(1)), F.sum(F.xxhash64("movie").cast("decimal(38,0)"))).first())
+def _is_finished(lake: MovieLake, ingest_time: datetime) -> bool:
+    """Whether a batch with this ingest time was loaded to its end."""
+    if not lake.batches.exists():
+        return False
+    return bool(lake.batches.read().filter(F.col("ingesttime") == F.lit(ingest_time).cast("timestamp")).limit(1).count())
 
 
-def _is_remainder(lake: MovieLake, held: DataFrame, records: DataFrame, ingest_time: datetime) -> bool:
-    """Whether ``held`` is what an interrupted load of ``records`` left: unfinished, and nothing but these records."""
-    if lake.batches.exists():
-        finished = lake.batches.read().filter(F.col("ingesttime") == F.lit(ingest_time).cast("timestamp"))
-        if finished.limit(1).count():
-            return False
-    content = F.xxhash64("movie").alias("content")
-    return held.select(content).exceptAll(records.select(content)).limit(1).count() == 0
+def _dates(rows: DataFrame) -> list[date]:
+    """The ingest dates of some bronze or silver rows; a load has one, so there are few."""
+    return [r[0] for r in rows.select(PARTITION).distinct().collect()]
 
 
 def load_raw_to_bronze(lake: MovieLake, records: DataFrame, ingest_time: datetime = DEFAULT_INGEST_TIME) -> DataFrame:
@@ -130,23 +127,27 @@ def load_raw_to_bronze(lake: MovieLake, records: DataFrame, ingest_time: datetim
     Each batch needs an ingest time of its own.  A batch that bronze already holds
     is not loaded again, and what an interrupted load left of it is replaced.  Other
     records under the time of an earlier batch raise a ValueError; bronze stays as it is.
+    Whole records are compared, with NULLs in their places.
     """
-    loaded, rest = False, None
-    if lake.bronze.exists():
+    loaded, day = False, ingest_date(ingest_time)
+    before = lake.bronze.read() if lake.bronze.exists() else None
+    rest = None
+    if before is not None:
         of_batch = F.col("ingesttime").eqNullSafe(F.lit(ingest_time).cast("timestamp"))
-        held = lake.bronze.read().filter((F.col(PARTITION) == ingest_date(ingest_time)) & of_batch)
-        digest = _digest(held)
-        if digest[0]:
-            loaded = digest == _digest(records)
-            if not loaded and not _is_remainder(lake, held, records, ingest_time):
+        held = before.filter((F.col(PARTITION) == day) & of_batch).select("movie")
+        size = held.count()
+        if size:
+            others = held.exceptAll(records.select("movie")).limit(1).count()
+            loaded = not others and size == records.count()
+            if others or not loaded and _is_finished(lake, ingest_time):
                 raise ValueError(f"bronze holds other records with the ingest time {ingest_time}: "
                                  "load this batch with a time of its own")
-            rest = lake.bronze.read().filter(~of_batch)
+            before = before.filter(~of_batch)
+            rest = before.filter(F.col(PARTITION) == day)
     if not loaded:
-        before = rest if rest is not None else lake.bronze.read() if lake.bronze.exists() else None
         batch = to_bronze_rows(records, ingest_time, max_key(before) if before is not None else 0)
         if rest is not None:
-            lake.bronze.replace(rest.unionByName(batch))
+            lake.bronze.replace_partitions(rest.unionByName(batch))
         else:
             lake.bronze.append(batch)
         lake.batches.append(lake.spark.range(1).select(F.lit(ingest_time).cast("timestamp").alias("ingesttime")))
@@ -172,8 +173,7 @@ def append_new_to_silver(lake: MovieLake) -> None:
     """
     rows = silver_rows(lake.bronze.read())
     if lake.silver.exists():
-        pending = [r[0] for r in rows.select(PARTITION).distinct().collect()]
-        loaded_keys = (lake.silver.read().filter(F.col(PARTITION).isin(pending))
+        loaded_keys = (lake.silver.read().filter(F.col(PARTITION).isin(_dates(rows)))
                        .select(PARTITION, "surrogateKEY"))
         rows = rows.join(loaded_keys, [PARTITION, "surrogateKEY"], "left_anti")
     lake.silver.append(rows.select(*SILVER_COLUMNS))
@@ -191,21 +191,32 @@ def _loaded_status(bronze: DataFrame) -> DataFrame:
     return bronze.withColumn("status", status)
 
 
-def _observe_status(df: DataFrame, obs: Observation) -> DataFrame:
-    return df.observe(
-        obs,
-        F.count_if(F.col("status") == STATUS_LOADED).alias("loaded"),
-        F.count_if(F.col("status") == STATUS_QUARANTINED).alias("quarantined"),
-        F.count_if(F.col("status") == STATUS_NEW).alias("unclassified"),
-    )
+def _unmarked(bronze: DataFrame) -> DataFrame:
+    """Rows whose status has to change after the silver load."""
+    return bronze.filter((F.col("status") == STATUS_NEW) & F.col("movie.RunTime").isNotNull())
+
+
+def _report_bronze(lake: MovieLake, **counts: Column) -> None:
+    """Add counts of bronze rows to the report; only the columns that they need are read."""
+    lake.report.update(lake.bronze.read().agg(*[c.alias(name) for name, c in counts.items()]).first().asDict())
+
+
+def _report_status(lake: MovieLake) -> None:
+    status = F.col("status")
+    _report_bronze(lake, loaded=F.count_if(status == STATUS_LOADED), quarantined=F.count_if(status == STATUS_QUARANTINED),
+                   unclassified=F.count_if(status == STATUS_NEW))
 
 
 def mark_loaded_in_bronze(lake: MovieLake) -> None:
-    """Second half of the silver load: set bronze status by each row's runtime."""
-    obs = Observation("bronze_status")
-    updated = _observe_status(_loaded_status(lake.bronze.read()).select(*BRONZE_COLUMNS), obs)
-    lake.bronze.replace(updated)
-    lake.report.update(obs.get)
+    """Second half of the silver load: set bronze status by each row's runtime.
+
+    Only the ingest dates that hold such rows are written.
+    """
+    bronze = lake.bronze.read()
+    dates = _dates(_unmarked(bronze))
+    if dates:
+        lake.bronze.replace_partitions(_loaded_status(bronze.filter(F.col(PARTITION).isin(dates))).select(*BRONZE_COLUMNS))
+    _report_status(lake)
     lake.register(BRONZE)
 
 
@@ -217,45 +228,56 @@ def load_bronze_to_silver(lake: MovieLake) -> DataFrame:
 
 
 def repair_silver_budgets(lake: MovieLake) -> DataFrame:
-    """Raise low budgets in silver and replace the whole table in one write."""
+    """Raise low budgets in silver, in one write of the ingest dates that have any."""
     silver = lake.silver.read()
-    obs = Observation("budget_repair")
-    repaired = silver.observe(obs, F.count_if(F.col("Budget") < BUDGET_FLOOR).alias("budget_repaired"))
-    repaired = repaired.withColumn("Budget", repaired_budget(F.col("Budget"))).select(*SILVER_COLUMNS)
-    lake.silver.replace(repaired)
-    lake.report.update(obs.get)
+    dates = _dates(silver.filter(F.col("Budget") < BUDGET_FLOOR))
+    lake.report["budget_repaired"] = 0
+    if dates:
+        obs = Observation("budget_repair")
+        repaired = silver.filter(F.col(PARTITION).isin(dates)).observe(
+            obs, F.count_if(F.col("Budget") < BUDGET_FLOOR).alias("budget_repaired"))
+        lake.silver.replace_partitions(
+            repaired.withColumn("Budget", repaired_budget(F.col("Budget"))).select(*SILVER_COLUMNS))
+        lake.report.update(obs.get)
     lake.register(SILVER)
     return lake.silver.read()
 
 
-def _flag_duplicates(bronze: DataFrame, obs: Observation) -> DataFrame:
+def _write_duplicate_flags(lake: MovieLake, bronze: DataFrame, dates: list[date]) -> None:
+    """Write ``bronze`` with new duplicate flags on the given ingest dates and on those where a flag changes.
+
+    Dates that were never audited need no comparison.  On others a row changes
+    only if a later batch brought a copy of its record, or a withdrawn one took it away.
+    """
+    dates = {*dates, *_dates(bronze.filter(F.col("dup_status").isNull() & F.col("movie").isNotNull()))}
+    flag = duplicate_flag(F.col("__copies"))
     counted = with_group_count(bronze, "movie", "__copies")
-    flagged = counted.withColumn("dup_status", duplicate_flag(F.col("__copies"))).select(*BRONZE_COLUMNS)
-    return flagged.observe(obs, F.count_if(F.col("dup_status") == "duplicated").alias("duplicate_rows"))
+    audited = ~F.col(PARTITION).isin(dates)
+    if bronze.filter(audited).limit(1).count():
+        dates.update(_dates(counted.filter(audited & ~flag.eqNullSafe(F.col("dup_status")))))
+    if dates:
+        lake.bronze.replace_partitions(
+            counted.filter(F.col(PARTITION).isin(dates)).withColumn("dup_status", flag).select(*BRONZE_COLUMNS))
+    _report_bronze(lake, duplicate_rows=F.count_if(F.col("dup_status") == DUP_DUPLICATED))
+    lake.register(BRONZE)
 
 
 def audit_bronze_duplicates(lake: MovieLake) -> DataFrame:
-    """Write dup_status for every bronze row; load status is left as it is."""
-    obs = Observation("duplicates")
-    lake.bronze.replace(_flag_duplicates(lake.bronze.read(), obs))
-    lake.report.update(obs.get)
-    lake.register(BRONZE)
+    """Bring dup_status of every bronze row up to date; load status is left as it is."""
+    _write_duplicate_flags(lake, lake.bronze.read(), [])
     return lake.bronze.read()
 
 
 def mark_loaded_and_audit(lake: MovieLake) -> None:
-    """The status update and the duplicate audit in one rewrite of bronze.
+    """The status update and the duplicate audit in one write of the ingest dates that change.
 
-    Both only rewrite bronze rows, and the duplicate flag does not depend on
-    the status, so the full load pays for one bronze rewrite instead of two.
-    Run after the silver append, like :func:`mark_loaded_in_bronze`.
+    The duplicate flag doesn't depend on the status, so the full load pays for one
+    write of the new rows instead of two.  Run after the silver append, like
+    :func:`mark_loaded_in_bronze`.
     """
-    status_obs, dup_obs = Observation("bronze_status"), Observation("duplicates")
-    updated = _flag_duplicates(_observe_status(_loaded_status(lake.bronze.read()), status_obs), dup_obs)
-    lake.bronze.replace(updated)
-    lake.report.update(status_obs.get)
-    lake.report.update(dup_obs.get)
-    lake.register(BRONZE)
+    bronze = lake.bronze.read()
+    _write_duplicate_flags(lake, _loaded_status(bronze), _dates(_unmarked(bronze)))
+    _report_status(lake)
 
 
 def publish_dimension_tables(lake: MovieLake) -> DataFrame:
