@@ -16,7 +16,7 @@ folder that a partition is read from.
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 from urllib.parse import unquote
 
@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 _SUCCESS = "_SUCCESS"
 #: How Spark names the folder of rows without a partition value.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+#: Table property with the newest version folder that a name was pointed to.
+_NEWEST = "newest_folder"
 
 
 def _quote(identifier: str) -> str:
@@ -86,11 +88,13 @@ def _partition_spec(folder: str) -> str:
 
 
 def register_table(spark: SparkSession, name: str, path: str, partition_column: str | None = None,
-                   database: str | None = None, partitions: Mapping[str, str] | None = None) -> None:
+                   database: str | None = None, partitions: Mapping[str, str] | None = None,
+                   unmoved: Collection[str] = ()) -> None:
     """Bind a name to a stored location, replacing any earlier binding.
 
     ``partitions`` maps the names of partition folders to the places of their files,
-    if these aren't all below ``path``.  A name in use moves to the new place without
+    if these aren't all below ``path``; those in ``unmoved`` are where the name found
+    them before.  A name in use moves to the new place without
     ever being absent: a reader finds each partition's old or new files.  Only a name
     whose columns differ from the new ones is dropped and made again.  Data files stay.
     A name whose table owns its files is refused, since they would be lost.
@@ -115,13 +119,15 @@ def register_table(spark: SparkSession, name: str, path: str, partition_column:
     if partition_column and (known or partitions):
         if partitions is None:
             partitions = partition_folders(spark, path)
+        if not known:
+            unmoved = [folder for folder, place in partitions.items() if place == f"{path}/{folder}"]
         present = {r.partition for r in spark.sql(f"SHOW PARTITIONS {ident}").collect()}
         for folder, place in partitions.items():
             place = place.replace("'", "\\'")
-            if folder in present:
-                spark.sql(f"ALTER TABLE {ident} {_partition_spec(folder)} SET LOCATION '{place}'")
-            else:
+            if folder not in present:
                 spark.sql(f"ALTER TABLE {ident} ADD IF NOT EXISTS {_partition_spec(folder)} LOCATION '{place}'")
+            elif folder not in unmoved:
+                spark.sql(f"ALTER TABLE {ident} {_partition_spec(folder)} SET LOCATION '{place}'")
         for folder in present - set(partitions):
             spark.sql(f"ALTER TABLE {ident} DROP IF EXISTS {_partition_spec(folder)}")
     spark.catalog.refreshTable(ident)
@@ -139,6 +145,11 @@ def partition_folders(spark: SparkSession, path: str) -> dict[str, str]:
     return {name: f"{path}/{name}" for name in _folders(spark, path) if "=" in name}
 
 
+def _number(folder: str) -> int:
+    """The number of a version folder."""
+    return int(re.search(r"\d+$", folder)[0])
+
+
 class VersionedTable:
     """A table stored as numbered, fully committed version folders under ``root``."""
 
@@ -253,5 +264,16 @@ class VersionedTable:
         path = self.current_path()
         if path is None:
             raise FileNotFoundError(f"table at {self.root} has no committed version")
-        places = self.partitions() if self.partition_column else None
-        register_table(self.spark, name, path, self.partition_column, database, places)
+        if not self.partition_column:
+            register_table(self.spark, name, path, None, database)
+            return
+        # The name remembers the newest folder that it was pointed to: only later ones hold moved partitions.
+        places, ident = self.partitions(), qualified(name, database)
+        newest = ""
+        if self.spark.catalog.tableExists(ident):
+            newest = {r.key: r.value for r in self.spark.sql(f"SHOW TBLPROPERTIES {ident}").collect()}.get(_NEWEST, "")
+        seen = newest.startswith(f"{self.root}/")
+        unmoved = {f for f, place in places.items() if seen and _number(place.rsplit("/", 1)[0]) <= _number(newest)}
+        register_table(self.spark, name, path, self.partition_column, database, places, unmoved)
+        last = max([path, *self.changes()], key=_number).replace("'", "\\'")
+        self.spark.sql(f"ALTER TABLE {ident} SET TBLPROPERTIES ('{_NEWEST}'='{last}')")
