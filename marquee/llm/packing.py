@@ -54,9 +54,23 @@ def _encoding(ranks_path: str):
     return tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
+@lru_cache(maxsize=2)
+def _slow_encoding(ranks_path: str):
+    import tokenizers
+
+    return tokenizers.Tokenizer.from_file(os.path.splitext(ranks_path)[0] + ".json")
+
+
 def token_ids(text: str | None, ranks_path: str) -> np.ndarray:
-    """The text's ids and the end id, as little-endian unsigned 32-bit numbers."""
-    ids = _encoding(ranks_path).encode_to_numpy(text or "", allowed_special="all")
+    """The text's ids and the end id, as little-endian unsigned 32-bit numbers.
+
+    The vocabulary's other form, a ``.json`` file of the same name, gives the same ids.
+    It is only read for a text that the faster library can't split, such as one with a million spaces in a row.
+    """
+    try:
+        ids = _encoding(ranks_path).encode_to_numpy(text or "", allowed_special="all")
+    except ValueError:
+        ids = _slow_encoding(ranks_path).encode(text, add_special_tokens=False).ids
     return np.append(ids, END_ID).astype("<u4")
 
 

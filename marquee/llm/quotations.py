@@ -70,7 +70,7 @@ def quotation_links(parsed: DataFrame) -> DataFrame:
              .join(sources.na.drop().distinct(), ["conv_id", "line"]).filter(known)
              .groupBy(*MESSAGE, "at", "level", "all", "original").agg(F.count(F.lit(1)).alias("found"))
              # Fewer lines can agree by chance, such as a greeting.
-             .filter(2 * F.col("found") >= F.col("all"))
+             .filter(2 * F.col("found") > F.col("all"))
              .groupBy(*MESSAGE, "at", "level").agg(
                  F.min_by("original", F.struct(-F.col("found"), "original")).alias("original")))
     return (whole.unionByName(parts.select(*MESSAGE, "level", "original"))

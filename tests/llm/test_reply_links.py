@@ -34,6 +34,7 @@ def test_some_lines_of_a_longer_message(spark):
         (1, 2, "c", "> Hello,\n> the hall is free.\nGood."),
         (1, 3, "c", "> the hall is free.\n> It has a stage.\nHow large?"),
         (1, 4, "c", "> Hello,\n> never said\n> nor this\nWhat?"),
+        (1, 5, "c", "> Hello,\n> said elsewhere\nWho?"),
     ]
     table = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
-    assert {r.turn: r.reply_to for r in link_replies(table).collect()} == {0: None, 1: None, 2: 1, 3: 1, 4: None}
+    assert {r.turn: r.reply_to for r in link_replies(table).collect()} == {0: None, 1: None, 2: 1, 3: 1, 4: None, 5: None}

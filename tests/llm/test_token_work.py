@@ -18,9 +18,14 @@ SYMBOLS = ["a", "B", " ", "  ", "\n", "\t", "\r", "\u00a0", "\u200b", "\u0301",
            "\ufeff", "</s>", "<unk>", "<|endoftext|>", "<0x41>", "the", "ing", "\x85", "ﬁ", "."]
 
 
+def long_spaces():
+    """Runs of white space that no pattern can step back over."""
+    return ["a" + " " * 1_000_000 + "b", "x" + " \n\u00a0" * 350_000 + ".  y", " " * 1_200_000]
+
+
 def odd_texts(count):
     rng = random.Random(9)
-    return [None, "", "a" * 9_000, " " * 5_000, "word " * 6_000,
+    return [None, "", "a" * 9_000, " " * 5_000, "word " * 6_000, *long_spaces(),
             *("".join(rng.choices(SYMBOLS, k=rng.randint(0, 60))) for _ in range(count))]
 
 
