@@ -8,6 +8,7 @@ DataFrame, which is written to the shared folder before the next stage reads it.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +20,6 @@ from marquee.llm.quality_rules import quality
 from marquee.llm.simhash import near_duplicates
 from marquee.session import materialize
 
-PSEUDONYM_KEY = "corpus"
-
 
 def _recounted(docs: DataFrame, columns: list[str]) -> DataFrame:
     """The given columns, with ``n_chars`` true to the changed text."""
@@ -47,8 +46,13 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def with_pseudonyms(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal numbers, dates and addresses."""
-    return _recounted(pseudonymize_documents(docs, PSEUDONYM_KEY), docs.columns)
+    """Replace personal numbers, dates and addresses.
+
+    The key comes from the environment variable PSEUDONYM_KEY, so that several runs can share
+    pseudonyms.  Without it each run makes a key that isn't kept, and nobody can reverse them.
+    """
+    key = os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32)
+    return _recounted(pseudonymize_documents(docs, key), docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
