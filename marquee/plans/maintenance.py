@@ -8,10 +8,19 @@ from __future__ import annotations
 import math
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions.record import RECORD_FIELDS, STATUS_LOADED, STATUS_NEW, record_columns, repaired_budget, repaired_runtime
+from marquee.functions.record import (
+    RECORD_FIELDS,
+    STATUS_LOADED,
+    STATUS_NEW,
+    STATUS_QUARANTINED,
+    record_columns,
+    repaired_budget,
+    repaired_runtime,
+    utc_date,
+)
 from marquee.operators.dimensions import genre_lookup, movie_genre_junction
 from marquee.operators.duplicates import join_per_key
 from marquee.operators.keys import dense_keys, max_key
@@ -33,6 +42,7 @@ from marquee.plans.pipeline import (
     published_dimensions,
 )
 from marquee.session import materialize
+from marquee.sources.tables import read_table
 
 FIRST_INGEST = datetime(2026, 7, 1, tzinfo=timezone.utc)
 SECOND_INGEST = datetime(2026, 7, 1, 12, tzinfo=timezone.utc)
@@ -91,6 +101,41 @@ def batch_reload(spark: SparkSession, sf_dir: str, cut: datetime = DEFAULT_CUT,
     return flatten_bronze(lake.bronze.read())
 
 
+# --- history of loads -------------------------------------------------------------------------
+
+def half_month_ingest(landed_at: Column) -> Column:
+    """When a document loads: at the start of the next month if it landed by the 15th, else at noon of that day."""
+    hours = F.when(F.dayofmonth(landed_at) > 15, 12).otherwise(0)
+    return F.date_trunc("month", landed_at) + F.make_ym_interval(F.lit(0), F.lit(1)) + F.make_dt_interval(F.lit(0), hours)
+
+
+def batch_counts(lake: MovieLake, batches: DataFrame) -> DataFrame:
+    """For each ingest time in ``batches``: its bronze rows, and how many are in silver, were quarantined or are still new."""
+    loaded = lake.silver.read().select(PARTITION, "surrogateKEY").withColumn("loaded", F.lit(1))
+    counts = (lake.bronze.read().select(PARTITION, "surrogateKEY", "ingesttime", "status")
+              .join(loaded, [PARTITION, "surrogateKEY"], "left").groupBy("ingesttime").agg(
+                  F.count(F.lit(1)).alias("bronze_rows"), F.count("loaded").alias("silver_rows"),
+                  F.count_if(F.col("status") == STATUS_QUARANTINED).alias("quarantined_rows"),
+                  F.count_if(F.col("status") == STATUS_NEW).alias("new_rows")))
+    return batches.join(counts, "ingesttime", "left").na.fill(0).select(
+        utc_date(F.col("ingesttime")).alias(PARTITION), "ingesttime", "bronze_rows", "silver_rows", "quarantined_rows", "new_rows")
+
+
+def load_batch_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What became of each batch after loading the landed documents by half months."""
+    lake = new_lake(spark, "load_batch_history")
+    records = landed_records(spark, sf_dir)
+    docs = read_table(spark, sf_dir, "movie_docs")
+    batches = materialize(docs.select(half_month_ingest(F.col("landed_at")).alias("ingesttime")).distinct(), "batches")
+    for micros, in batches.select(F.unix_micros("ingesttime")).orderBy("ingesttime").collect():  # two for each month
+        ingest_time = datetime.fromtimestamp(micros / 1e6, tz=timezone.utc)
+        batch = records.filter(half_month_ingest(F.col("landed_at")) == F.lit(ingest_time))
+        if batch.limit(1).count():
+            load_raw_to_bronze(lake, batch, ingest_time)
+            load_bronze_to_silver(lake)
+    return batch_counts(lake, batches)
+
+
 # --- runtimes from other records of a movie ---------------------------------------------------
 
 def backfill_runtimes(lake: MovieLake) -> DataFrame:
