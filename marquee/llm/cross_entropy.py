@@ -7,95 +7,192 @@ loss per token under the target model minus that under the background model: the
 lower, the more it resembles the target.  The document itself is taken out of the
 counts that judge it.
 
-Every pair of neighbouring words has its exact count.  The counts stay in tables
-that grow with the corpus, and each document's pairs are joined with them.
+Every pair of neighbouring words has its exact count.  Documents are read in blocks
+of about a million words.  A block counts its own words and pairs, and only these
+counts are shuffled: each different word or pair travels once a block, however often
+it occurs there.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.session import materialize
 
 #: Weight of the single-word model, in tokens, where few bigrams were seen.
 BACKOFF = 20.0
-#: Stand for the start of a text and for all words outside the vocabulary; no word is blank.
-START, OTHER = "", " "
-
-
-def word_pairs(docs: DataFrame) -> DataFrame:
-    """row, is_target, before, word, n: how often each word follows another in each text."""
-    words = F.filter(F.split(F.lower("text"), r"\s+"), lambda w: w != "")
-    pairs = F.arrays_zip(F.concat(F.array(F.lit(START)), words).alias("before"), words.alias("word"))
-    listed = docs.select("row", "is_target", F.explode(pairs).alias("pair"))
-    return (listed.select("row", "is_target", "pair.before", "pair.word")
-            .filter(F.col("word").isNotNull()).groupBy("row", "is_target", "before", "word").agg(F.count(F.lit(1)).alias("n")))
-
-
-def vocabulary(pairs: DataFrame) -> DataFrame:
-    """The words that occur at least twice in the target texts."""
-    return pairs.filter("is_target").groupBy("word").agg(F.sum("n").alias("n")).filter("n > 1").select("word")
-
-
-def pair_counts(pairs: DataFrame, words: DataFrame) -> DataFrame:
-    """For each pair of words, the pair that it counts as, and the counts of that pair and its words.
-
-    ``pair``, ``single`` and ``first`` hold the counts of the pair, of its word and of
-    the word before it, each in the target texts and in all.
-    """
-    counted = pairs.groupBy("before", "word").agg(
-        F.sum(F.when(F.col("is_target"), F.col("n")).otherwise(0)).alias("target"), F.sum("n").alias("every"))
-    for column in ("word", "before"):
-        known = words.select(F.col("word").alias(column), F.lit(True).alias("known"))
-        kept = F.col("known") | (F.col(column) == START)
-        counted = counted.join(known, column, "left").withColumn(
-            f"{column}_as", F.when(kept, F.col(column)).otherwise(OTHER)).drop("known")
-    counted = materialize(counted, "word-pairs")
-    result = counted.select("before", "word", "before_as", "word_as")
-    for name, keys in (("pair", ["before_as", "word_as"]), ("single", ["word_as"]), ("first", ["before_as"])):
-        sums = counted.groupBy(*keys).agg(F.struct(F.sum("target").alias("target"), F.sum("every").alias("every")).alias(name))
-        result = result.join(sums, keys)
-    return result
-
-
-def _loss(model: str, own: Column, total: int, size: int) -> Column:
-    """Summed loss of a pair's tokens; ``own`` is 1 if the counts include their text, which is then taken out."""
-    pair, single, first = (F.col(name)[model] - own * F.col(f"own_{name}") for name in ("pair", "single", "first"))
-    chance = (single + 1) / (F.lit(total) - own * F.col("n_tokens") + F.lit(size))
-    return F.sum(-F.col("own_pair") * F.log((pair + BACKOFF * chance) / (F.greatest(first, pair) + BACKOFF)))
+#: A block is closed when it has this many words; a document stays in one block.
+BLOCK_WORDS = 1 << 20
+#: Numbers of the start of a text and of all words outside the vocabulary.
+START, OTHER = 0, 1
+
+#: How often a word occurs and how often another follows it, in all texts and in the target.
+_COUNTS = ("every", "target", "first_every", "first_target")
+_BLOCKS = ("block long, doc_ids array<long>, is_target array<boolean>, sizes array<long>, tokens binary, "
+           "words array<string>, " + ", ".join(f"{c} array<long>" for c in _COUNTS))
+_PAIRS = "block long, before long, word long, place int, every long, target long"
+_SCORES = "doc_id long, n_tokens long, target_loss double, background_loss double, score double"
+
+
+class _Numbers(dict):
+    """Gives each new word the next number."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        return number
+
+
+def _packed(tokens: np.ndarray) -> bytes:
+    """The numbers' first bytes, then their second and so on, which compress well."""
+    return tokens.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel().astype(np.int64)
+
+
+def _block(number: int, docs: list[tuple], words: _Numbers) -> pa.RecordBatch:
+    doc_ids, is_target, texts = zip(*docs, strict=True)
+    sizes = np.array([len(t) for t in texts])
+    tokens, wanted = np.concatenate(texts), np.repeat(is_target, sizes)
+    followed = np.ones(len(tokens), dtype=bool)
+    followed[np.cumsum(sizes)[sizes > 0] - 1] = False
+    counts = [np.bincount(tokens[kept], minlength=len(words))
+              for kept in (slice(None), wanted, followed, followed & wanted)]
+    values = [number, doc_ids, is_target, sizes, _packed(tokens), list(words), *counts]
+    types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.binary(),
+             pa.list_(pa.string()), *[pa.list_(pa.int64())] * len(_COUNTS)]
+    names = ["block", "doc_ids", "is_target", "sizes", "tokens", "words", *_COUNTS]
+    return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types, strict=True)], names)
+
+
+def text_blocks(docs: DataFrame) -> DataFrame:
+    """Documents in blocks, each with its texts as word numbers, its words and their counts."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, held, size, words = TaskContext.get().partitionId() << 32, [], 0, _Numbers()
+        for batch in batches:
+            for doc_id, text, is_target in zip(*(batch.column(c) for c in ("doc_id", "text", "is_target")), strict=True):
+                found = (text.as_py() or "").lower().split()
+                held.append((doc_id.as_py(), is_target.as_py(), np.fromiter(map(words.__getitem__, found), np.int64, len(found))))
+                size += len(found)
+                if size >= BLOCK_WORDS:
+                    yield _block(number, held, words)
+                    number, held, size, words = number + 1, [], 0, _Numbers()
+        if held:
+            yield _block(number, held, words)
+
+    return docs.select("doc_id", "text", "is_target").mapInArrow(read, _BLOCKS)
+
+
+class _Texts:
+    """One block's tokens, numbered by START, OTHER and the block's words of the vocabulary."""
+
+    def __init__(self, row: dict, others: np.ndarray, starts: np.ndarray):
+        known = row["known"]
+        places, self.numbers, *counts = (known.field(i).to_numpy(zero_copy_only=False) for i in range(2 + len(_COUNTS)))
+        self.numbers = np.concatenate([[START, OTHER], self.numbers])
+        self.counts = {name: np.concatenate([[start, other], count]) for name, start, other, count
+                       in zip(_COUNTS, starts, others, counts, strict=True)}
+        merged = np.full(row["n_words"], OTHER)
+        merged[places] = np.arange(len(places)) + 2
+        self.sizes, self.is_target = row["sizes"], row["is_target"]
+        self.doc = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        self.word = merged[_unpacked(row["tokens"])]
+        self.before = np.concatenate([[START], self.word[:-1]])[:len(self.word)]
+        self.before[(np.cumsum(self.sizes) - self.sizes)[self.sizes > 0]] = START
+        self.pairs, self.place = np.unique(self.before * len(self.numbers) + self.word, return_inverse=True)
+        self.pair_counts = {"every": np.bincount(self.place, minlength=len(self.pairs)),
+                            "target": np.bincount(self.place[self.is_target[self.doc]], minlength=len(self.pairs))}
+
+    def own(self, values: np.ndarray) -> np.ndarray:
+        """For each token, how often its value occurs in its document."""
+        _, place, counts = np.unique(self.doc * (values.max(initial=0) + 1) + values, return_inverse=True, return_counts=True)
+        return counts[place]
+
+
+def _rows(table: pa.Table | pa.RecordBatch) -> Iterator[dict]:
+    for i in range(table.num_rows):
+        block, tokens, n_words, doc_ids, is_target, sizes, known = (
+            table.column(c)[i] for c in ("block", "tokens", "n_words", "doc_ids", "is_target", "sizes", "known"))
+        yield {"block": block.as_py(), "tokens": tokens.as_py(), "n_words": n_words.as_py(), "doc_ids": doc_ids.values,
+               "is_target": is_target.values.to_numpy(zero_copy_only=False), "sizes": sizes.values.to_numpy(), "known": known.values}
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
     """doc_id, n_tokens, target_loss, background_loss, score for every document.
 
     ``docs`` has doc_id, text and the boolean ``is_target``, where NULL counts as
-    false.  A NULL or blank text has no tokens and NULL losses.  Repeated rows are
-    counted and scored like others; other columns are ignored.  Without a target
-    document both models fall back to even chances.
+    false.  Words are lower-cased and stand between white space.  A NULL or blank text
+    has no tokens and NULL losses.  Repeated rows are counted and scored like others;
+    other columns are ignored.  Without a target document both models fall back to
+    even chances.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce("is_target", F.lit(False)).alias("is_target"))
-    docs = materialize(docs.withColumn("row", F.monotonically_increasing_id()), "scored-texts")
-    pairs = materialize(word_pairs(docs), "text-pairs")
-    words = materialize(vocabulary(pairs), "vocabulary")
-    size = words.count() + 2
-    totals = pairs.agg(F.sum(F.when(F.col("is_target"), F.col("n"))), F.sum("n")).first()
-    # All that follows is summed within one text.
-    joined = pairs.join(pair_counts(pairs, words), ["before", "word"]).repartition("row")
-    merged = joined.groupBy("row", "is_target", "before_as", "word_as").agg(
-        F.sum("n").alias("own_pair"), *[F.first(c).alias(c) for c in ("pair", "single", "first")])
-    of_text = {"own_single": ["row", "word_as"], "own_first": ["row", "before_as"], "n_tokens": ["row"]}
-    for name, keys in of_text.items():
-        merged = merged.withColumn(name, F.sum("own_pair").over(Window.partitionBy(*keys)))
-    losses = merged.groupBy("row", "n_tokens").agg(
-        _loss("target", F.col("is_target").cast("int"), totals[0] or 0, size).alias("target"),
-        _loss("every", F.lit(1), totals[1] or 0, size).alias("every"))
-    target, background = (F.col(c) / F.col("n_tokens") for c in ("target", "every"))
-    return docs.select("row", "doc_id").join(losses, "row", "left").select(
-        "doc_id", F.coalesce("n_tokens", F.lit(0)).cast("long").alias("n_tokens"), target.alias("target_loss"),
-        background.alias("background_loss"), (target - background).alias("score"))
+    blocks = materialize(text_blocks(docs), "text-blocks")
+    words = blocks.select("block", F.posexplode(F.arrays_zip("words", *_COUNTS)).alias("place", "of")).select(
+        "block", "place", F.col("of.words").alias("word"), *[f"of.{c}" for c in _COUNTS])
+    counted = materialize(words.groupBy("word").agg(*[F.sum(c).alias(c) for c in _COUNTS])
+                          .withColumn("number", F.monotonically_increasing_id() + OTHER + 1), "words")
+    sums = {r.known: np.array(r[1:]) for r in counted.groupBy((F.col("target") > 1).alias("known")).agg(
+        F.count(F.lit(1)), *[F.sum(c) for c in _COUNTS]).collect()}
+    nothing = np.zeros(1 + len(_COUNTS), dtype=np.int64)
+    (size, *inside), (_, *outside) = sums.get(True, nothing), sums.get(False, nothing)
+    totals = np.add(inside, outside)
+    # Each text with a word has one that none follows, and one start.
+    starts = np.array([0, 0, totals[0] - totals[2], totals[1] - totals[3]])
+
+    known = (words.select("block", "place", "word").join(counted.filter("target > 1"), "word")
+             .groupBy("block").agg(F.collect_list(F.struct("place", "number", *_COUNTS)).alias("known")))
+    known = materialize(known, "block-words")
+    texts = (blocks.select("block", "doc_ids", "is_target", "sizes", "tokens", F.size("words").alias("n_words"))
+             .join(known, "block", "left").withColumn("known", F.coalesce("known", F.array().cast(known.schema["known"].dataType))))
+
+    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in _rows(batch):
+                block = _Texts(row, outside, starts)
+                before, word = (block.numbers[x] for x in np.divmod(block.pairs, len(block.numbers)))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(word), row["block"])), pa.array(before), pa.array(word),
+                     pa.array(np.arange(len(word), dtype=np.int32)), *map(pa.array, block.pair_counts.values())],
+                    ["block", "before", "word", "place", "every", "target"])
+
+    # A pair that no other block has needs no answer.
+    pair = Window.partitionBy("before", "word")
+    shared = (texts.mapInArrow(count_pairs, _PAIRS)
+              .select("block", "place", "every", *[F.sum(c).over(pair).alias(f"all_{c}") for c in ("every", "target")])
+              .filter("all_every > every").drop("every"))
+
+    def score(left: pa.Table, right: pa.Table) -> pa.Table:
+        row = next(_rows(left.combine_chunks()))
+        block = _Texts(row, outside, starts)
+        place = right.column("place").to_numpy()
+        n_tokens = np.where(block.sizes > 0, block.sizes, 1)
+        own_pair, own_word, own_before = (block.own(x) for x in (block.place, block.word, block.before))
+        losses = []
+        for model, total in (("target", totals[1]), ("every", totals[0])):
+            counts = block.pair_counts[model]
+            counts[place] = right.column(f"all_{model}").to_numpy()
+            # The counts of a model include the text itself if the model was counted on it.
+            own = block.is_target[block.doc] if model == "target" else 1
+            single = block.counts[model][block.word] - own * own_word
+            first = block.counts[f"first_{model}"][block.before] - own * own_before
+            chance = (single + 1) / (total - own * block.sizes[block.doc] + size + 2)
+            loss = -np.log((counts[block.place] - own * own_pair + BACKOFF * chance) / (first + BACKOFF))
+            losses.append(np.bincount(block.doc, loss, minlength=len(n_tokens)) / n_tokens)
+        blank = block.sizes == 0
+        return pa.table([row["doc_ids"], pa.array(block.sizes), *[
+            pa.array(x, mask=blank) for x in (*losses, losses[0] - losses[1])]],
+            names=["doc_id", "n_tokens", "target_loss", "background_loss", "score"])
+
+    return texts.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(score, _SCORES)
 
 
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
