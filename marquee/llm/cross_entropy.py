@@ -8,9 +8,10 @@ lower, the more it resembles the target.  The document itself is taken out of th
 counts that judge it.
 
 Every pair of neighbouring words has its exact count.  Documents are read in blocks
-of about a million words.  A block counts its own words and pairs, and only these
-counts are shuffled: each different word or pair travels once a block, however often
-it occurs there.
+of about two million words.  A block counts its own words and pairs and deals them over
+parts by their number; each part adds up the counts of all blocks and answers each block.
+A word or pair travels once a block, however often it occurs there, and the number of
+parts grows with the corpus.
 """
 
 from __future__ import annotations
@@ -21,23 +22,24 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.operators.keys import dense_keys
 from marquee.session import materialize
 
 #: Weight of the single-word model, in tokens, where few bigrams were seen.
 BACKOFF = 20.0
 #: A block is closed when it has this many words; a document stays in one block.
-BLOCK_WORDS = 1 << 20
+BLOCK_WORDS = 1 << 21
+#: Words of the corpus for each part that adds up counts.
+PART_WORDS = 1 << 19
 #: Numbers of the start of a text and of all words outside the vocabulary.
 START, OTHER = 0, 1
 
-#: How often a word occurs and how often another follows it, in all texts and in the target.
-_COUNTS = ("every", "target", "first_every", "first_target")
 _BLOCKS = ("block long, doc_ids array<long>, is_target array<boolean>, sizes array<long>, tokens binary, "
-           "words array<string>, " + ", ".join(f"{c} array<long>" for c in _COUNTS))
-_PAIRS = "block long, before long, word long, place int, every long, target long"
+           "words array<string>, wanted array<long>, n_every long, n_target long")
+_COUNTS = "block long, part long, keys binary, every binary, target binary"
 _SCORES = "doc_id long, n_tokens long, target_loss double, background_loss double, score double"
 
 
@@ -49,80 +51,107 @@ class _Numbers(dict):
         return number
 
 
-def _packed(tokens: np.ndarray) -> bytes:
-    """The numbers' first bytes, then their second and so on, which compress well."""
-    return tokens.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+def _packed(numbers: np.ndarray) -> bytes:
+    """The numbers' lowest bytes, then their second and so on, which compress well."""
+    return numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
 def _unpacked(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel().astype(np.int64)
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<i8").ravel()
 
 
-def _block(number: int, docs: list[tuple], words: _Numbers) -> pa.RecordBatch:
-    doc_ids, is_target, texts = zip(*docs, strict=True)
-    sizes = np.array([len(t) for t in texts])
-    tokens, wanted = np.concatenate(texts), np.repeat(is_target, sizes)
-    followed = np.ones(len(tokens), dtype=bool)
-    followed[np.cumsum(sizes)[sizes > 0] - 1] = False
-    counts = [np.bincount(tokens[kept], minlength=len(words))
-              for kept in (slice(None), wanted, followed, followed & wanted)]
-    values = [number, doc_ids, is_target, sizes, _packed(tokens), list(words), *counts]
-    types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.binary(),
-             pa.list_(pa.string()), *[pa.list_(pa.int64())] * len(_COUNTS)]
-    names = ["block", "doc_ids", "is_target", "sizes", "tokens", "words", *_COUNTS]
-    return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types, strict=True)], names)
+def _record(schema: str, values: list) -> pa.RecordBatch:
+    """One row of a block's values."""
+    types = {"long": pa.int64(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64()),
+             "array<boolean>": pa.list_(pa.bool_()), "array<string>": pa.list_(pa.string())}
+    fields = [field.split() for field in schema.split(", ")]
+    return pa.RecordBatch.from_arrays([pa.array([v], types[t]) for v, (_, t) in zip(values, fields, strict=True)],
+                                      [name for name, _ in fields])
 
 
 def text_blocks(docs: DataFrame) -> DataFrame:
-    """Documents in blocks, each with its texts as word numbers, its words and their counts."""
+    """Documents in blocks: each has its texts as word numbers, its words, and how often the target has them."""
+    def block(number: int, held: list[tuple], words: _Numbers) -> pa.RecordBatch:
+        doc_ids, is_target, texts = zip(*held, strict=True)
+        sizes, tokens = np.array([len(t) for t in texts]), np.concatenate(texts)
+        wanted = tokens[np.repeat(is_target, sizes)]
+        return _record(_BLOCKS, [number, doc_ids, is_target, sizes, _packed(tokens), list(words),
+                                 np.bincount(wanted, minlength=len(words)), len(tokens), len(wanted)])
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, held, size, words = TaskContext.get().partitionId() << 32, [], 0, _Numbers()
         for batch in batches:
             for doc_id, text, is_target in zip(*(batch.column(c) for c in ("doc_id", "text", "is_target")), strict=True):
                 found = (text.as_py() or "").lower().split()
-                held.append((doc_id.as_py(), is_target.as_py(), np.fromiter(map(words.__getitem__, found), np.int64, len(found))))
+                tokens = np.fromiter(map(words.__getitem__, found), np.int32, len(found))
+                held.append((doc_id.as_py(), is_target.as_py(), tokens))
                 size += len(found)
                 if size >= BLOCK_WORDS:
-                    yield _block(number, held, words)
+                    yield block(number, held, words)
                     number, held, size, words = number + 1, [], 0, _Numbers()
         if held:
-            yield _block(number, held, words)
+            yield block(number, held, words)
 
     return docs.select("doc_id", "text", "is_target").mapInArrow(read, _BLOCKS)
 
 
 class _Texts:
-    """One block's tokens, numbered by START, OTHER and the block's words of the vocabulary."""
-
-    def __init__(self, row: dict, others: np.ndarray, starts: np.ndarray):
-        known = row["known"]
-        places, self.numbers, *counts = (known.field(i).to_numpy(zero_copy_only=False) for i in range(2 + len(_COUNTS)))
-        self.numbers = np.concatenate([[START, OTHER], self.numbers])
-        self.counts = {name: np.concatenate([[start, other], count]) for name, start, other, count
-                       in zip(_COUNTS, starts, others, counts, strict=True)}
-        merged = np.full(row["n_words"], OTHER)
-        merged[places] = np.arange(len(places)) + 2
-        self.sizes, self.is_target = row["sizes"], row["is_target"]
-        self.doc = np.repeat(np.arange(len(self.sizes)), self.sizes)
-        self.word = merged[_unpacked(row["tokens"])]
-        self.before = np.concatenate([[START], self.word[:-1]])[:len(self.word)]
-        self.before[(np.cumsum(self.sizes) - self.sizes)[self.sizes > 0]] = START
-        self.pairs, self.place = np.unique(self.before * len(self.numbers) + self.word, return_inverse=True)
-        self.pair_counts = {"every": np.bincount(self.place, minlength=len(self.pairs)),
-                            "target": np.bincount(self.place[self.is_target[self.doc]], minlength=len(self.pairs))}
-
-    def own(self, values: np.ndarray) -> np.ndarray:
-        """For each token, how often its value occurs in its document."""
-        _, place, counts = np.unique(self.doc * (values.max(initial=0) + 1) + values, return_inverse=True, return_counts=True)
-        return counts[place]
+    """One block's tokens and its counts of pairs, of words, and of words as the first of a pair.
 
+    Each of the three has keys of its own: a pair is ``before * size + word``, and the
+    other two follow as if ``size`` and ``size + 1`` stood before the word.
+    """
 
-def _rows(table: pa.Table | pa.RecordBatch) -> Iterator[dict]:
-    for i in range(table.num_rows):
-        block, tokens, n_words, doc_ids, is_target, sizes, known = (
-            table.column(c)[i] for c in ("block", "tokens", "n_words", "doc_ids", "is_target", "sizes", "known"))
-        yield {"block": block.as_py(), "tokens": tokens.as_py(), "n_words": n_words.as_py(), "doc_ids": doc_ids.values,
-               "is_target": is_target.values.to_numpy(zero_copy_only=False), "sizes": sizes.values.to_numpy(), "known": known.values}
+    def __init__(self, table: pa.Table | pa.RecordBatch, row: int, size: int):
+        def value(name: str) -> pa.Scalar:
+            return table.column(name)[row]
+
+        self.block, self.doc_ids = value("block").as_py(), value("doc_ids").values
+        self.is_target, self.sizes = (value(c).values.to_numpy(zero_copy_only=False) for c in ("is_target", "sizes"))
+        numbers = np.full(value("n_words").as_py(), OTHER)
+        known = value("known").values
+        if known is not None:
+            numbers[known.field(0).to_numpy()] = known.field(1).to_numpy()
+        word = numbers[_unpacked(value("tokens").as_py())]
+        before = np.concatenate([[START], word[:-1]])[:len(word)]
+        before[(np.cumsum(self.sizes) - self.sizes)[self.sizes > 0]] = START
+        self.doc = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        kinds = [np.unique(keys, return_inverse=True) for keys in (before * size + word, size * size + word, (size + 1) * size + before)]
+        self.keys = np.concatenate([keys for keys, _ in kinds])
+        starts = np.cumsum([0, *(len(keys) for keys, _ in kinds[:-1])])
+        #: For each kind, the place of each token's key among all keys.
+        self.places = [place + start for (_, place), start in zip(kinds, starts, strict=True)]
+
+    def counts(self) -> tuple[np.ndarray, np.ndarray]:
+        """How often each key occurs, in all texts and in those of the target."""
+        wanted = self.is_target[self.doc]
+        return tuple(sum(np.bincount(place[kept], minlength=len(self.keys)) for place in self.places)
+                     for kept in (slice(None), wanted))
+
+    def own(self, place: np.ndarray) -> np.ndarray:
+        """For each token, how often its key occurs in its document."""
+        _, at, counts = np.unique(self.doc * len(self.keys) + place, return_inverse=True, return_counts=True)
+        return counts[at]
+
+    def parts(self, count: int) -> Iterator[tuple[int, np.ndarray]]:
+        """The places of the keys that each part adds up."""
+        part = self.keys % count
+        order = np.argsort(part, kind="stable")
+        found, starts = np.unique(part[order], return_index=True)
+        return zip(found.tolist(), np.split(order, starts[1:]), strict=True) if len(part) else iter(())
+
+
+def _add_up(rows: pa.Table) -> pa.Table:
+    """Replace each block's counts by those of all blocks."""
+    keys = [_unpacked(k) for k in rows.column("keys").to_pylist()]
+    _, place = np.unique(np.concatenate(keys), return_inverse=True)
+    ends = np.cumsum([len(k) for k in keys])[:-1]
+    sums = []
+    for model in ("every", "target"):
+        counts = np.concatenate([_unpacked(c) for c in rows.column(model).to_pylist()])
+        total = np.bincount(place, counts).astype(np.int64)
+        sums.append(pa.array([_packed(c) for c in np.split(total[place], ends)], pa.binary()))
+    return pa.table([rows.column("block"), rows.column("part"), *sums], names=["block", "part", "every", "target"])
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -136,63 +165,48 @@ def score_documents(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce("is_target", F.lit(False)).alias("is_target"))
     blocks = materialize(text_blocks(docs), "text-blocks")
-    words = blocks.select("block", F.posexplode(F.arrays_zip("words", *_COUNTS)).alias("place", "of")).select(
-        "block", "place", F.col("of.words").alias("word"), *[f"of.{c}" for c in _COUNTS])
-    counted = materialize(words.groupBy("word").agg(*[F.sum(c).alias(c) for c in _COUNTS])
-                          .withColumn("number", F.monotonically_increasing_id() + OTHER + 1), "words")
-    sums = {r.known: np.array(r[1:]) for r in counted.groupBy((F.col("target") > 1).alias("known")).agg(
-        F.count(F.lit(1)), *[F.sum(c) for c in _COUNTS]).collect()}
-    nothing = np.zeros(1 + len(_COUNTS), dtype=np.int64)
-    (size, *inside), (_, *outside) = sums.get(True, nothing), sums.get(False, nothing)
-    totals = np.add(inside, outside)
-    # Each text with a word has one that none follows, and one start.
-    starts = np.array([0, 0, totals[0] - totals[2], totals[1] - totals[3]])
-
-    known = (words.select("block", "place", "word").join(counted.filter("target > 1"), "word")
-             .groupBy("block").agg(F.collect_list(F.struct("place", "number", *_COUNTS)).alias("known")))
-    known = materialize(known, "block-words")
-    texts = (blocks.select("block", "doc_ids", "is_target", "sizes", "tokens", F.size("words").alias("n_words"))
-             .join(known, "block", "left").withColumn("known", F.coalesce("known", F.array().cast(known.schema["known"].dataType))))
-
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    words = blocks.select("block", F.posexplode(F.arrays_zip("words", "wanted")).alias("place", "of"))
+    wanted = words.filter("of.wanted > 0").groupBy(F.col("of.words").alias("word")).agg(F.sum("of.wanted").alias("n"))
+    vocabulary = materialize(dense_keys(wanted.filter("n > 1").select("word"), [F.col("word")], "number", OTHER), "vocabulary")
+    size = vocabulary.count() + 2
+    totals = {m: n or 0 for m, n in blocks.agg(F.sum("n_every").alias("every"), F.sum("n_target").alias("target")).first().asDict().items()}
+    parts = totals["every"] // PART_WORDS + 1
+
+    known = materialize(words.select("block", "place", F.col("of.words").alias("word")).join(vocabulary, "word")
+                        .groupBy("block").agg(F.collect_list(F.struct("place", "number")).alias("known")), "block-words")
+    texts = blocks.select("block", "doc_ids", "is_target", "sizes", "tokens", F.size("words").alias("n_words")).join(known, "block", "left")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in _rows(batch):
-                block = _Texts(row, outside, starts)
-                before, word = (block.numbers[x] for x in np.divmod(block.pairs, len(block.numbers)))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(word), row["block"])), pa.array(before), pa.array(word),
-                     pa.array(np.arange(len(word), dtype=np.int32)), *map(pa.array, block.pair_counts.values())],
-                    ["block", "before", "word", "place", "every", "target"])
-
-    # A pair that no other block has needs no answer.
-    pair = Window.partitionBy("before", "word")
-    shared = (texts.mapInArrow(count_pairs, _PAIRS)
-              .select("block", "place", "every", *[F.sum(c).over(pair).alias(f"all_{c}") for c in ("every", "target")])
-              .filter("all_every > every").drop("every"))
+            for row in range(batch.num_rows):
+                block = _Texts(batch, row, size)
+                every, target = block.counts()
+                for part, places in block.parts(parts):
+                    yield _record(_COUNTS, [block.block, part, *(_packed(x[places]) for x in (block.keys, every, target))])
+
+    summed = texts.mapInArrow(count, _COUNTS).groupBy("part").applyInArrow(_add_up, "block long, part long, every binary, target binary")
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
-        row = next(_rows(left.combine_chunks()))
-        block = _Texts(row, outside, starts)
-        place = right.column("place").to_numpy()
-        n_tokens = np.where(block.sizes > 0, block.sizes, 1)
-        own_pair, own_word, own_before = (block.own(x) for x in (block.place, block.word, block.before))
-        losses = []
-        for model, total in (("target", totals[1]), ("every", totals[0])):
-            counts = block.pair_counts[model]
-            counts[place] = right.column(f"all_{model}").to_numpy()
+        block = _Texts(left, 0, size)
+        answers = {part: counts for part, *counts in zip(*(right.column(c).to_pylist() for c in ("part", "every", "target")), strict=True)}
+        counts = {model: np.zeros(len(block.keys), dtype=np.int64) for model in ("every", "target")}
+        for part, places in block.parts(parts):
+            for model, found in zip(counts, answers[part], strict=True):
+                counts[model][places] = _unpacked(found)
+        own_counts = [block.own(place) for place in block.places]
+        n_tokens, losses = np.maximum(block.sizes, 1), []
+        for model in ("target", "every"):
             # The counts of a model include the text itself if the model was counted on it.
             own = block.is_target[block.doc] if model == "target" else 1
-            single = block.counts[model][block.word] - own * own_word
-            first = block.counts[f"first_{model}"][block.before] - own * own_before
-            chance = (single + 1) / (total - own * block.sizes[block.doc] + size + 2)
-            loss = -np.log((counts[block.place] - own * own_pair + BACKOFF * chance) / (first + BACKOFF))
+            pair, single, first = (counts[model][place] - own * n for place, n in zip(block.places, own_counts, strict=True))
+            chance = (single + 1) / (totals[model] - own * block.sizes[block.doc] + size)
+            loss = -np.log((pair + BACKOFF * chance) / (first + BACKOFF))
             losses.append(np.bincount(block.doc, loss, minlength=len(n_tokens)) / n_tokens)
         blank = block.sizes == 0
-        return pa.table([row["doc_ids"], pa.array(block.sizes), *[
-            pa.array(x, mask=blank) for x in (*losses, losses[0] - losses[1])]],
-            names=["doc_id", "n_tokens", "target_loss", "background_loss", "score"])
+        return pa.table([block.doc_ids, pa.array(block.sizes), *[pa.array(x, mask=blank) for x in (*losses, losses[0] - losses[1])]],
+                        names=["doc_id", "n_tokens", "target_loss", "background_loss", "score"])
 
-    return texts.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(score, _SCORES)
+    return texts.groupBy("block").cogroup(summed.groupBy("block")).applyInArrow(score, _SCORES)
 
 
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
