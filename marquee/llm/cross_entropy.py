@@ -8,7 +8,7 @@ lower, the more it resembles the target.  The document itself is taken out of th
 counts that judge it.
 
 Every pair of neighbouring words has its exact count.  Documents are read in blocks
-of about two million words.  A block counts its own words and pairs and deals them over
+of about a million words.  A block counts its own words and pairs and deals them over
 parts by their number; each part adds up the counts of all blocks and answers each block.
 A word or pair travels once a block, however often it occurs there, and the number of
 parts grows with the corpus.
@@ -31,7 +31,7 @@ from marquee.session import materialize
 #: Weight of the single-word model, in tokens, where few bigrams were seen.
 BACKOFF = 20.0
 #: A block is closed when it has this many words; a document stays in one block.
-BLOCK_WORDS = 1 << 21
+BLOCK_WORDS = 1 << 20
 #: Words of the corpus for each part that adds up counts.
 PART_WORDS = 1 << 19
 #: Numbers of the start of a text and of all words outside the vocabulary.
