@@ -213,5 +213,6 @@ def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document of the folder against those labelled as good."""
     docs = spark.read.parquet(os.path.join(folder, "documents.parquet")).select("doc_id", "text")
     labels = spark.read.parquet(os.path.join(folder, "labels.parquet"))
-    good = labels.filter("quality = 1").select("doc_id").distinct().withColumn("is_target", F.lit(True))
+    # Once stored, the ids have a known size, and Spark can broadcast them if they are few.
+    good = materialize(labels.filter("quality = 1").select("doc_id").distinct(), "good-ids").withColumn("is_target", F.lit(True))
     return score_documents(docs.join(good, "doc_id", "left"))
