@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import uuid
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.functions.record import record_columns
 from marquee.operators.storage import VersionedTable
 from marquee.plans.pipeline import DEFAULT_INGEST_TIME, BRONZE, MovieLake, flatten_bronze, load_raw_to_bronze
-from marquee.session import scratch_path, use_utc
+from marquee.session import materialize, scratch_path, use_utc
 from marquee.sources import landing
+from marquee.sources.salvage import salvaged_records
 from marquee.sources.tables import read_table, read_text_files
 
 
@@ -85,5 +86,20 @@ def raw_json_to_bronze(spark: SparkSession, sf_dir: str, ingest_time: datetime =
     return flatten_bronze(lake.bronze.read())
 
 
+def corrupt_file_salvage(spark: SparkSession, sf_dir: str, ingest_time: datetime = DEFAULT_INGEST_TIME) -> DataFrame:
+    """Load uploads to bronze, then add the complete records that faulty files still hold.
+
+    The salvaged records form a batch of their own, a second after the first, and their
+    keys continue after the highest.  Returns them with their file, the file's fault and their place.
+    """
+    uploads = landing_of(spark, sf_dir)
+    lake = MovieLake(spark, scratch_path(spark, "corrupt_file_salvage"), f"movies_{uuid.uuid4().hex[:12]}")
+    load_uploads_to_bronze(lake, uploads, ingest_time)
+    salvaged = materialize(salvaged_records(uploads), "salvaged")
+    load_raw_to_bronze(lake, salvaged, ingest_time + timedelta(seconds=1))
+    return salvaged.select("file_name", "landed_at", "reason", "pos", *record_columns("movie"))
+
+
 __all__ = ["file_inventory", "json_scan_schema", "json_scan_inferred", "corrupt_file_quarantine",
-           "json_bad_values", "schema_drift_report", "raw_json_to_bronze", "load_uploads_to_bronze", "load_folder_to_bronze"]
+           "json_bad_values", "schema_drift_report", "raw_json_to_bronze", "corrupt_file_salvage",
+           "load_uploads_to_bronze", "load_folder_to_bronze"]
