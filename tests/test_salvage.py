@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 from collections import Counter
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -66,6 +67,10 @@ def test_salvage_of_uploads(spark, request, folder):
     assert Counter(map(tuple, found)) == expected
 
 
-def test_no_uploads(spark):
-    uploads = spark.createDataFrame([], "file_name string, landed_at timestamp, body string, pos int")
-    assert salvaged_records(uploads).count() == 0
+def test_nothing_to_salvage(spark, tmp_path):
+    columns = "body string, file_name string, landed_at timestamp, pos int"
+    uploads = spark.createDataFrame([('{"movie": [{"Id": 1}]}', "a.json", datetime(2026, 1, 2), 0)], columns)
+    uploads.write.parquet(f"{tmp_path}/landing_json.parquet")
+    assert corrupt_file_salvage(spark, str(tmp_path)).count() == 0
+    faulty = spark.createDataFrame([("", "b.json", None, 0), (None, None, None, 0)], columns)
+    assert salvaged_records(faulty).count() == salvaged_records(faulty.limit(0)).count() == 0
