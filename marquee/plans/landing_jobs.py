@@ -35,10 +35,9 @@ def json_scan_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def json_scan_inferred(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Uploads written back as the files they were and read with a schema inferred from all of them."""
+    """Uploads written back as JSON text, many to a file, and read with a schema inferred from all of them."""
     folder = scratch_path(spark, "landing_files")
-    landing.write_as_files(landing_of(spark, sf_dir), folder)
-    return landing.read_inferred(spark, folder)
+    return landing.read_inferred(spark, folder, landing.write_together(landing_of(spark, sf_dir), folder))
 
 
 def corrupt_file_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:

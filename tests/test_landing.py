@@ -206,3 +206,16 @@ def test_uploads_load_into_bronze_with_dense_keys(spark, data_root):
     keys = sorted(r.surrogateKEY for r in bronze.select("surrogateKEY").collect())
     assert keys == list(range(1, len(expected_rows(folder)) + 1))
     assert {r.status for r in bronze.select("status").distinct().collect()} == {"new"}
+
+
+def test_inferred_scan_keeps_many_uploads_in_one_file(spark, tmp_path):
+    # Uploads made up for the test: line breaks within a document, one cut short, one blank and one missing.
+    bodies = [f'{{"movie":\n [{{"Id": {i}}}],\n "n": {i}}}' for i in range(30)] + ['{"n": 7,\n', " ", None]
+    rows = [(f"f{i}.json", dt.datetime(2026, 1, 1), body) for i, body in enumerate(bodies)]
+    table = spark.createDataFrame(rows, "file_name string, landed_at timestamp, body string")
+    table.coalesce(1).write.parquet(str(tmp_path / "landing_json.parquet"))
+    found = landing_jobs.json_scan_inferred(spark, str(tmp_path))
+    assert len(found.inputFiles()) == 1
+    read = {(r["n"], r["movie"][0]["Id"]) for r in found.filter("movie is not null").collect()}
+    assert read == {(i, i) for i in range(30)}
+    assert found.filter("movie is null").count() == 1
