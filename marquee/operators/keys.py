@@ -37,22 +37,28 @@ _POSITION_MASK = (1 << _POSITION_BITS) - 1
 PART = "__part"
 POS = "__pos"
 
+#: Rows that a range partition holds, about, when the number of rows is known.
+PART_ROWS = 50_000
+
 
 def _by_part() -> Window:
     return Window.orderBy(PART)
 
 
 class GlobalOrder:
-    """Rows in a fixed global order, tagged with range partition and position."""
+    """Rows in a fixed global order, tagged with range partition and position.
+
+    Spark sizes the ranges by their compressed bytes, and copies of wide rows compress to
+    almost nothing.  With the number of ``rows`` every range gets about as many of them.
+    """
 
-    def __init__(self, df: DataFrame, order: Sequence[Column]):
+    def __init__(self, df: DataFrame, order: Sequence[Column], rows: int | None = None):
         spark = df.sparkSession
         tie, slot = "__tie", "__slot"
-        ordered = (
-            df.withColumn(tie, F.monotonically_increasing_id())
-            .orderBy(*order, F.col(tie).asc())
-            .withColumn(slot, F.monotonically_increasing_id())
-        )
+        tied, by = df.withColumn(tie, F.monotonically_increasing_id()), [*order, F.col(tie).asc()]
+        ranges = tied.orderBy(*by) if rows is None else (
+            tied.repartitionByRange(rows // PART_ROWS + 1, *by).sortWithinPartitions(*by))
+        ordered = ranges.withColumn(slot, F.monotonically_increasing_id())
         tagged = ordered.select(
             *[c for c in df.columns],
             F.shiftright(F.col(slot), _POSITION_BITS).alias(PART),
@@ -154,12 +160,14 @@ class GlobalOrder:
         return result if group else result.drop(key)
 
 
-def dense_keys(df: DataFrame, order: list[Column], key: str = "surrogateKEY", start: int = 0) -> DataFrame:
+def dense_keys(df: DataFrame, order: list[Column], key: str = "surrogateKEY", start: int = 0,
+               rows: int | None = None) -> DataFrame:
     """Number the rows ``start+1 .. start+N`` without gaps in the given order.
 
     Rows equal under ``order`` take consecutive numbers in an unspecified order.
+    Wide rows should come with their number, ``rows``, which bounds what a task sorts.
     """
-    return GlobalOrder(df, order).numbered(key, start).drop(PART, POS)
+    return GlobalOrder(df, order, rows).numbered(key, start).drop(PART, POS)
 
 
 def max_key(df: DataFrame, key: str = "surrogateKEY") -> int:

@@ -40,7 +40,7 @@ def _micros_to_ts(col: Column) -> Column:
 # --- keys over the whole feed -----------------------------------------------------
 
 def feed_surrogate_keys(feed: DataFrame) -> DataFrame:
-    keyed = dense_keys(feed.select("record"), [F.col("record").asc_nulls_first()], "surrogateKEY")
+    keyed = dense_keys(feed.select("record"), [F.col("record").asc_nulls_first()], "surrogateKEY", rows=feed.count())
     return keyed.select("surrogateKEY", *[_rec(n).alias(n) for n in RECORD_FIELDS])
 
 

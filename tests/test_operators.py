@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from marquee.operators import keys
 from marquee.operators.duplicates import join_per_key, group_counts, with_group_count
 from marquee.operators.keys import GlobalOrder, dense_keys
 
@@ -101,3 +102,15 @@ def test_join_per_key_keeps_every_row_once(spark):
     assert joined.select("row_id").distinct().count() == df.count()
     bad = joined.filter(F.col("k").isNotNull() & F.col("vmax").isNull()).count()
     assert bad == 0
+
+
+def test_copies_of_wide_rows_are_sorted_in_ranges_of_like_size(spark, monkeypatch):
+    monkeypatch.setattr(keys, "PART_ROWS", 500)
+    # Most rows are copies of one wide row, which compress to a few bytes.
+    df = spark.range(10_000).select(F.when(F.col("id") % 10 > 0, F.lit("x" * 2_000)).otherwise(F.col("id").cast("string")).alias("v"))
+    order = keys.GlobalOrder(df, [F.col("v")], df.count())
+    sizes = [r["count"] for r in order.rows.groupBy(keys.PART).count().collect()]
+    assert sum(sizes) == 10_000 and max(sizes) <= 1_500
+    numbered = dense_keys(df, [F.col("v")], "key", rows=df.count()).collect()
+    assert [r.v for r in sorted(numbered, key=lambda r: r.key)] == sorted(r.v for r in df.collect())
+    assert {r.key for r in numbered} == set(range(1, 10_001))
