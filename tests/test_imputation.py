@@ -6,6 +6,8 @@ import os
 
 from pyspark.sql import functions as F
 
+from fixtures import g, record
+from marquee.functions.record import RECORD_TYPE
 from marquee.plans import imputation
 from marquee.plans.record_reports import records_of
 
@@ -50,3 +52,16 @@ def test_any_number_of_languages(spark, small):
     spread = records.withColumn("movie", F.col("movie").withField(
         "OriginalLanguage", F.concat(F.lit("l"), F.pmod(F.xxhash64("doc_id", "pos"), F.lit(40)))))
     assert imputation.runtime_imputation_rows(spread).filter("predicted_runtime IS NULL").count() == 0
+
+
+def test_number_of_genres_is_chosen_in_one_scoring(spark, monkeypatch):
+    # Made-up records: each word stands for two genres.
+    rows = [(i, 1, record(Id=i, Title=word, genres=[g(n, "a"), g(n + 1, "b")]))
+            for i, (word, n) in enumerate([("sea", 1), ("war", 5), ("love", 9)] * 8)]
+    records = spark.createDataFrame(rows, "doc_id long, pos int, movie " + RECORD_TYPE.simpleString())
+    labelled = imputation.genre_labelled(records)
+    train, valid = labelled.filter("doc_id < 15"), labelled.filter("doc_id >= 15")
+    model, tokens, scorings = imputation.fit_genre_model(train), imputation._tokens, []
+    monkeypatch.setattr(imputation, "_tokens", lambda: scorings.append(1) or tokens())
+    assert imputation.choose_top(model, train, valid) == 2
+    assert len(scorings) == 1
