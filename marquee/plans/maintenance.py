@@ -68,11 +68,15 @@ def withdraw_batch(lake: MovieLake, ingest_time: datetime) -> None:
     of_day = lake.bronze.read().filter(F.col(PARTITION) == day)
     of_batch = F.col("ingesttime") == F.lit(ingest_time).cast("timestamp")
     keys = of_day.filter(of_batch).select("surrogateKEY")
-    if not keys.limit(1).count():
+    low, high, size = keys.agg(F.min("surrogateKEY"), F.max("surrogateKEY"), F.count_distinct("surrogateKEY")).first()
+    if not size:
         return
     if lake.silver.exists():
-        _keep(lake.silver, lake.silver.read().filter(F.col(PARTITION) == day).join(keys, "surrogateKEY", "left_anti")
-              .select(*SILVER_COLUMNS), day)
+        rows = lake.silver.read().filter(F.col(PARTITION) == day)
+        # A load numbers its batch without gaps, so the range of keys tells its rows without a shuffle.
+        rest = (rows.filter(~F.col("surrogateKEY").between(low, high)) if size == high - low + 1
+                else rows.join(keys, "surrogateKEY", "left_anti"))
+        _keep(lake.silver, rest.select(*SILVER_COLUMNS), day)
         lake.register(SILVER)
     _keep(lake.bronze, of_day.filter(~of_batch), day)
     lake.register("bronze")

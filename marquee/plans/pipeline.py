@@ -98,7 +98,8 @@ def flatten_bronze(bronze: DataFrame) -> DataFrame:
 
 def to_bronze_rows(records: DataFrame, ingest_time: datetime, start_key: int) -> DataFrame:
     """Key records in whole-record order and stamp them with ingest metadata."""
-    keyed = dense_keys(records.select("movie"), [F.col("movie").asc_nulls_first()], "surrogateKEY", start_key)
+    keyed = dense_keys(records.select("movie"), [F.col("movie").asc_nulls_first()], "surrogateKEY", start_key,
+                       rows=records.count())
     return keyed.select(
         "surrogateKEY",
         "movie",
@@ -175,7 +176,9 @@ def append_new_to_silver(lake: MovieLake) -> None:
     if lake.silver.exists():
         loaded_keys = (lake.silver.read().filter(F.col(PARTITION).isin(_dates(rows)))
                        .select(PARTITION, "surrogateKEY"))
-        rows = rows.join(loaded_keys, [PARTITION, "surrogateKEY"], "left_anti")
+        # Only a stopped load left such rows; without any, whole records needn't be shuffled to compare keys.
+        if rows.select(PARTITION, "surrogateKEY").join(loaded_keys, [PARTITION, "surrogateKEY"], "left_semi").limit(1).count():
+            rows = rows.join(loaded_keys, [PARTITION, "surrogateKEY"], "left_anti")
     lake.silver.append(rows.select(*SILVER_COLUMNS))
     lake.register(SILVER)
 

@@ -130,3 +130,22 @@ def test_refresh_keeps_numbers(spark):
     n = sum(r.table_name == "movieGenre" for r in first)
     assert added == {("genre", None, "New", None, None), ("languageLookup", 5, "ab", None, None),
                      ("movieGenre", n + 1, None, None, 7), ("movieGenre", n + 2, None, 9, None), ("movieGenre", n + 3, None, 9, 1)}
+
+
+def test_reload_compares_no_whole_silver_rows(spark, monkeypatch):
+    records = document_records(edge_docs(spark))
+    lake, plans = MovieLake(spark, scratch_path(spark, "reload"), None), []
+    for name in ("append", "replace_partitions"):
+        def write(table, rows, *rest, to=getattr(VersionedTable, name)):
+            if table is lake.silver:
+                plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+            return to(table, rows, *rest)
+
+        monkeypatch.setattr(VersionedTable, name, write)
+    early = records.filter("doc_id = 1")
+    for batch, time in ((early, T1), (records.filter("doc_id > 1"), T2)):
+        load_raw_to_bronze(lake, batch, time)
+        load_bronze_to_silver(lake)
+    maintenance.reload_batch(lake, early, T1, T3)
+    assert len(plans) >= 4 and not any("Join" in plan for plan in plans)
+    assert sorted(r.surrogateKEY for r in lake.silver.read().collect()) == [6, 7, 8, 9, 10, 11, 13]
