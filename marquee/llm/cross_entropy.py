@@ -25,6 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.llm.linking import join_keys
 from marquee.operators.keys import dense_keys
 from marquee.session import materialize
 
@@ -34,6 +35,8 @@ BACKOFF = 20.0
 BLOCK_WORDS = 1 << 20
 #: Words of the corpus for each part that adds up counts.
 PART_WORDS = 1 << 19
+#: Bytes of text blocks that are read at once.
+GROUP_BYTES = 16 << 20
 #: Numbers of the start of a text and of all words outside the vocabulary.
 START, OTHER = 0, 1
 
@@ -51,13 +54,13 @@ class _Numbers(dict):
         return number
 
 
-def _packed(numbers: np.ndarray) -> bytes:
+def _packed(numbers: np.ndarray, kind: str = "<i8") -> bytes:
     """The numbers' lowest bytes, then their second and so on, which compress well."""
-    return numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    return numbers.astype(kind).view(np.uint8).reshape(-1, np.dtype(kind).itemsize).T.tobytes()
 
 
-def _unpacked(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<i8").ravel()
+def _unpacked(data: bytes, kind: str = "<i8") -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
 def _record(schema: str, values: list) -> pa.RecordBatch:
@@ -75,7 +78,7 @@ def text_blocks(docs: DataFrame) -> DataFrame:
         doc_ids, is_target, texts = zip(*held, strict=True)
         sizes, tokens = np.array([len(t) for t in texts]), np.concatenate(texts)
         wanted = tokens[np.repeat(is_target, sizes)]
-        return _record(_BLOCKS, [number, doc_ids, is_target, sizes, _packed(tokens), list(words),
+        return _record(_BLOCKS, [number, doc_ids, is_target, sizes, _packed(tokens, "<i4"), list(words),
                                  np.bincount(wanted, minlength=len(words)), len(tokens), len(wanted)])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,7 +115,7 @@ class _Texts:
         known = value("known").values
         if known is not None:
             numbers[known.field(0).to_numpy()] = known.field(1).to_numpy()
-        word = numbers[_unpacked(value("tokens").as_py())]
+        word = numbers[_unpacked(value("tokens").as_py(), "<i4")]
         before = np.concatenate([[START], word[:-1]])[:len(word)]
         before[(np.cumsum(self.sizes) - self.sizes)[self.sizes > 0]] = START
         self.doc = np.repeat(np.arange(len(self.sizes)), self.sizes)
@@ -164,7 +167,9 @@ def score_documents(docs: DataFrame) -> DataFrame:
     even chances.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce("is_target", F.lit(False)).alias("is_target"))
-    blocks = materialize(text_blocks(docs), "text-blocks")
+    # A reader holds a row group's blocks at once, so there are few in each, however large the files are.
+    blocks = materialize(text_blocks(docs), "text-blocks", {
+        "parquet.block.size": GROUP_BYTES, "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1})
     words = blocks.select("block", F.posexplode(F.arrays_zip("words", "wanted")).alias("place", "of"))
     wanted = words.filter("of.wanted > 0").groupBy(F.col("of.words").alias("word")).agg(F.sum("of.wanted").alias("n"))
     vocabulary = materialize(dense_keys(wanted.filter("n > 1").select("word"), [F.col("word")], "number", OTHER), "vocabulary")
@@ -176,15 +181,15 @@ def score_documents(docs: DataFrame) -> DataFrame:
                         .groupBy("block").agg(F.collect_list(F.struct("place", "number")).alias("known")), "block-words")
     texts = blocks.select("block", "doc_ids", "is_target", "sizes", "tokens", F.size("words").alias("n_words")).join(known, "block", "left")
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                block = _Texts(batch, row, size)
-                every, target = block.counts()
-                for part, places in block.parts(parts):
-                    yield _record(_COUNTS, [block.block, part, *(_packed(x[places]) for x in (block.keys, every, target))])
+    def count(table: pa.Table) -> pa.Table:
+        block = _Texts(table, 0, size)
+        every, target = block.counts()
+        found = [_record(_COUNTS, [block.block, part, *(_packed(x[places]) for x in (block.keys, every, target))])
+                 for part, places in block.parts(parts)]
+        return pa.Table.from_batches(found, _record(_COUNTS, [0, 0, b"", b"", b""]).schema)
 
-    summed = texts.mapInArrow(count, _COUNTS).groupBy("part").applyInArrow(_add_up, "block long, part long, every binary, target binary")
+    # One block at a time, as a batch of rows could hold all blocks of a task.
+    summed = texts.groupBy("block").applyInArrow(count, _COUNTS).groupBy("part").applyInArrow(_add_up, "block long, part long, every binary, target binary")
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
         block = _Texts(left, 0, size)
@@ -214,4 +219,4 @@ def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(os.path.join(folder, "documents.parquet")).select("doc_id", "text")
     labels = spark.read.parquet(os.path.join(folder, "labels.parquet"))
     good = labels.filter("quality = 1").select("doc_id").distinct().withColumn("is_target", F.lit(True))
-    return score_documents(docs.join(good, "doc_id", "left"))
+    return score_documents(join_keys(docs, materialize(good, "good-documents"), "doc_id", "left"))

@@ -4,9 +4,11 @@ import math
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
-from marquee.llm.cross_entropy import score_documents
+from marquee.llm import cross_entropy
+from marquee.llm.cross_entropy import score_documents, scored_documents
 
 
 def test_held_out_documents(spark):
@@ -64,3 +66,39 @@ def test_every_pair_has_its_own_count(spark):
     found = {r.doc_id: (r.target_loss, r.background_loss) for r in score_documents(table).collect()}
     for (i, _, _), losses in zip(docs, plain_scores(docs), strict=True):
         assert found[i] == pytest.approx(losses, rel=1e-9)
+
+
+def test_few_blocks_are_read_at_once(spark, monkeypatch):
+    monkeypatch.setattr(cross_entropy, "GROUP_BYTES", 1 << 16)
+    written, write = [], cross_entropy.materialize
+
+    def kept(df, purpose, *options):
+        found = write(df, purpose, *options)
+        written.extend(found.inputFiles() if purpose == "text-blocks" else [])
+        return found
+
+    monkeypatch.setattr(cross_entropy, "materialize", kept)
+    monkeypatch.setattr(cross_entropy, "text_blocks", lambda docs, f=cross_entropy.text_blocks: f(docs.coalesce(1)))
+    monkeypatch.setattr(cross_entropy, "BLOCK_WORDS", 20_000)
+    rng = random.Random(4)
+    docs = [(i, " ".join(f"w{rng.randrange(30_000)}" for _ in range(20_000)), i % 2 == 0) for i in range(12)]
+    assert score_documents(spark.createDataFrame(docs, "doc_id long, text string, is_target boolean")).count() == 12
+    files = [pq.ParquetFile(f.removeprefix("file:")).metadata for f in written]
+    assert sum(f.num_rows for f in files) == 12
+    assert max(f.row_group(g).num_rows for f in files for g in range(f.num_row_groups)) <= 4
+
+
+def test_texts_stay_in_place_for_the_labels(spark, monkeypatch, tmp_path):
+    spark.createDataFrame([(1, "a b"), (1, "a c"), (2, "a b"), (None, "a")], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, 1), (1, 1), (2, 0)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    read = []
+    monkeypatch.setattr(cross_entropy, "score_documents", lambda docs: read.append(docs) or docs)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        docs = scored_documents(spark, str(tmp_path))
+        assert sorted(map(tuple, docs.select("doc_id", "text", "is_target").collect()), key=str) == [
+            (1, "a b", True), (1, "a c", True), (2, "a b", None), (None, "a", None)]
+        assert "SortMergeJoin" not in docs._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
