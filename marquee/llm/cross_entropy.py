@@ -63,6 +63,11 @@ def _unpacked(data: bytes, kind: str = "<i8") -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
+def _steps(keys: np.ndarray) -> bytes:
+    """Ascending keys as steps from one to the next, which are small and take less room."""
+    return _packed(np.diff(keys, prepend=0))
+
+
 def _record(schema: str, values: list) -> pa.RecordBatch:
     """One row of a block's values."""
     types = {"long": pa.int64(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64()),
@@ -146,7 +151,8 @@ class _Texts:
 
 def _add_up(rows: pa.Table) -> pa.Table:
     """Replace each block's counts by those of all blocks."""
-    keys = [_unpacked(k) for k in rows.column("keys").to_pylist()]
+    # All keys of a part leave the same rest when divided by the number of parts, so the quotients tell them apart.
+    keys = [np.cumsum(_unpacked(k)) for k in rows.column("keys").to_pylist()]
     _, place = np.unique(np.concatenate(keys), return_inverse=True)
     ends = np.cumsum([len(k) for k in keys])[:-1]
     sums = []
@@ -184,7 +190,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     def count(table: pa.Table) -> pa.Table:
         block = _Texts(table, 0, size)
         every, target = block.counts()
-        found = [_record(_COUNTS, [block.block, part, *(_packed(x[places]) for x in (block.keys, every, target))])
+        found = [_record(_COUNTS, [block.block, part, _steps(block.keys[places] // parts), *(_packed(x[places]) for x in (every, target))])
                  for part, places in block.parts(parts)]
         return pa.Table.from_batches(found, _record(_COUNTS, [0, 0, b"", b"", b""]).schema)
 

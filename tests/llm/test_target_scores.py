@@ -2,8 +2,10 @@
 
 import math
 import random
+import zlib
 from collections import Counter
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -68,6 +70,14 @@ def test_every_pair_has_its_own_count(spark):
         assert found[i] == pytest.approx(losses, rel=1e-9)
 
 
+def test_keys_travel_as_small_steps():
+    rng = np.random.default_rng(1)
+    keys = np.unique(rng.integers(0, 1 << 32, 20_000))
+    steps = cross_entropy._steps(keys)
+    assert np.cumsum(cross_entropy._unpacked(steps)).tolist() == keys.tolist()
+    assert len(zlib.compress(steps)) < 0.9 * len(zlib.compress(cross_entropy._packed(keys)))
+
+
 def test_few_blocks_are_read_at_once(spark, monkeypatch):
     monkeypatch.setattr(cross_entropy, "GROUP_BYTES", 1 << 16)
     written, write = [], cross_entropy.materialize
