@@ -56,13 +56,27 @@ class _Numbers(dict):
 
 def _packed(numbers: np.ndarray, kind: str = "<i8") -> bytes:
     """The numbers' lowest bytes, then their second and so on, which compress well."""
-    return numbers.astype(kind).view(np.uint8).reshape(-1, np.dtype(kind).itemsize).T.tobytes()
+    return np.ascontiguousarray(numbers.astype(kind).view(np.uint8).reshape(-1, np.dtype(kind).itemsize).T).tobytes()
 
 
 def _unpacked(data: bytes, kind: str = "<i8") -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
+def _different(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys in ascending order, and the place of each key among them."""
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)) >> (63 - bits):
+        return np.unique(keys, return_inverse=True)
+    # Keys and their places sort much faster as one number.
+    both = np.sort(keys << bits | np.arange(len(keys)))
+    ordered = both >> bits
+    new = np.diff(ordered, prepend=-1) != 0
+    place = np.empty(len(keys), dtype=np.int64)
+    place[both & (1 << bits) - 1] = np.cumsum(new) - 1
+    return ordered[new], place
+
+
 def _steps(keys: np.ndarray) -> bytes:
     """Ascending keys as steps from one to the next, which are small and take less room."""
     return _packed(np.diff(keys, prepend=0))
@@ -120,11 +134,17 @@ class _Texts:
         known = value("known").values
         if known is not None:
             numbers[known.field(0).to_numpy()] = known.field(1).to_numpy()
-        word = numbers[_unpacked(value("tokens").as_py(), "<i4")]
-        before = np.concatenate([[START], word[:-1]])[:len(word)]
-        before[(np.cumsum(self.sizes) - self.sizes)[self.sizes > 0]] = START
+        # The block's own few numbers, in the same order, are smaller and sort faster.
+        numbers, rank = _different(np.append(numbers, START))
+        word = rank[_unpacked(value("tokens").as_py(), "<i4")]
+        before = np.concatenate([rank[-1:], word[:-1]])[:len(word)]
+        before[(np.cumsum(self.sizes) - self.sizes)[self.sizes > 0]] = rank[-1]
         self.doc = np.repeat(np.arange(len(self.sizes)), self.sizes)
-        kinds = [np.unique(keys, return_inverse=True) for keys in (before * size + word, size * size + word, (size + 1) * size + before)]
+        pairs, place = _different(before * len(numbers) + word)
+        kinds = [(numbers[pairs // len(numbers)] * size + numbers[pairs % len(numbers)], place)]
+        for first, of in ((size, word), (size + 1, before)):
+            used = np.bincount(of, minlength=len(numbers)) > 0
+            kinds.append((first * size + numbers[used], (np.cumsum(used) - 1)[of]))
         self.keys = np.concatenate([keys for keys, _ in kinds])
         starts = np.cumsum([0, *(len(keys) for keys, _ in kinds[:-1])])
         #: For each kind, the place of each token's key among all keys.
@@ -138,12 +158,12 @@ class _Texts:
 
     def own(self, place: np.ndarray) -> np.ndarray:
         """For each token, how often its key occurs in its document."""
-        _, at, counts = np.unique(self.doc * len(self.keys) + place, return_inverse=True, return_counts=True)
-        return counts[at]
+        _, at = _different(self.doc * len(self.keys) + place)
+        return np.bincount(at)[at]
 
     def parts(self, count: int) -> Iterator[tuple[int, np.ndarray]]:
         """The places of the keys that each part adds up."""
-        part = self.keys % count
+        part = (self.keys % count).astype(np.min_scalar_type(count))
         order = np.argsort(part, kind="stable")
         found, starts = np.unique(part[order], return_index=True)
         return zip(found.tolist(), np.split(order, starts[1:]), strict=True) if len(part) else iter(())
@@ -153,11 +173,11 @@ def _add_up(rows: pa.Table) -> pa.Table:
     """Replace each block's counts by those of all blocks."""
     # All keys of a part leave the same rest when divided by the number of parts, so the quotients tell them apart.
     keys = [np.cumsum(_unpacked(k)) for k in rows.column("keys").to_pylist()]
-    _, place = np.unique(np.concatenate(keys), return_inverse=True)
+    _, place = _different(np.concatenate(keys))
     ends = np.cumsum([len(k) for k in keys])[:-1]
     sums = []
     for model in ("every", "target"):
-        counts = np.concatenate([_unpacked(c) for c in rows.column(model).to_pylist()])
+        counts = np.concatenate([_unpacked(c, "<i4") for c in rows.column(model).to_pylist()])
         total = np.bincount(place, counts).astype(np.int64)
         sums.append(pa.array([_packed(c) for c in np.split(total[place], ends)], pa.binary()))
     return pa.table([rows.column("block"), rows.column("part"), *sums], names=["block", "part", "every", "target"])
@@ -190,7 +210,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     def count(table: pa.Table) -> pa.Table:
         block = _Texts(table, 0, size)
         every, target = block.counts()
-        found = [_record(_COUNTS, [block.block, part, _steps(block.keys[places] // parts), *(_packed(x[places]) for x in (every, target))])
+        found = [_record(_COUNTS, [block.block, part, _steps(block.keys[places] // parts), *(_packed(x[places], "<i4") for x in (every, target))])
                  for part, places in block.parts(parts)]
         return pa.Table.from_batches(found, _record(_COUNTS, [0, 0, b"", b"", b""]).schema)
 

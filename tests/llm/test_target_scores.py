@@ -78,6 +78,19 @@ def test_keys_travel_as_small_steps():
     assert len(zlib.compress(steps)) < 0.9 * len(zlib.compress(cross_entropy._packed(keys)))
 
 
+def test_keys_are_sorted_together_with_their_places(monkeypatch):
+    rng = np.random.default_rng(2)
+    cases = [rng.integers(0, most, n) for most, n in ((50, 1_000), (1 << 40, 5_000), (1 << 62, 5_000), (9, 0))]
+    want = [np.unique(keys, return_inverse=True) for keys in cases]
+    searched, unique = [], np.unique
+    monkeypatch.setattr(np, "unique", lambda keys, **options: searched.append(len(keys)) or unique(keys, **options))
+    for keys, (different, place) in zip(cases, want, strict=True):
+        found = cross_entropy._different(keys)
+        assert found[0].tolist() == different.tolist() and found[1].tolist() == place.tolist()
+    # Only keys that leave no room for a place take the slower way.
+    assert searched == [5_000]
+
+
 def test_few_blocks_are_read_at_once(spark, monkeypatch):
     monkeypatch.setattr(cross_entropy, "GROUP_BYTES", 1 << 16)
     written, write = [], cross_entropy.materialize
